@@ -10,10 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.materialize import materialize
+from starloom.session import new_work_dir
 from starloom.plans import marts as M
+from starloom.plans import messages as MSG
+from starloom.plans import star as ST
 from starloom.plans import profile as P
 from starloom.plans import snowflake as S
+from starloom.sources import topic as TOPIC
 from starloom.sources.tables import read_feed, read_table
+from starloom.streaming.star_store import StarStore
+from starloom.streaming.star_stream import start_star_stream
 
 
 # ------------------------------------------------------------- profiling
@@ -137,3 +144,119 @@ correlation_analysis_mart = _mart("correlation_analysis_mart")
 def mart_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     dims, facts = snowflake_tables(spark, folder)
     return M.revenue_reconciliation(M.build_marts(dims, facts), facts)
+
+
+# --------------------------------------------------------------- messages
+
+
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "petstore_messages")
+
+
+def _typed_messages(spark: SparkSession, folder: str, stored: bool = True) -> DataFrame:
+    """Parsed and leniently typed messages; stored once when several plans reuse them."""
+    typed = MSG.coerce_lenient(MSG.parse_messages(_messages(spark, folder), with_kinds=True))
+    return materialize(typed, "typed-messages") if stored else typed
+
+
+def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return MSG.parse_messages(_messages(spark, folder))
+
+
+def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return MSG.message_rejects(_messages(spark, folder))
+
+
+def coerce_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    return _typed_messages(spark, folder, stored=False)
+
+
+def coerce_strict(spark: SparkSession, folder: str) -> DataFrame:
+    records = MSG.parse_messages(_messages(spark, folder), with_kinds=True)
+    return MSG.coerce_strict(records)[0]
+
+
+# ------------------------------------------------------------------- star
+def _initial_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {"dim_customer": read_table(spark, folder, "known_customers"),
+            "dim_product": read_table(spark, folder, "known_products"),
+            "dim_time": read_table(spark, folder, "known_dates")}
+
+
+def stream_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    typed = _typed_messages(spark, folder)
+    existing = ST.conform(read_table(spark, folder, "known_customers"), ST.DIM_CUSTOMER)
+    changes = ST.upsert_changes(existing, typed, ST.DIM_CUSTOMER, "msg_offset")
+    return ST.apply_changes(existing, changes, ST.DIM_CUSTOMER)
+
+
+def stream_dim_seller(spark: SparkSession, folder: str) -> DataFrame:
+    typed = _typed_messages(spark, folder)
+    existing = ST.empty_dimension(spark, ST.DIM_SELLER)
+    return ST.apply_changes(existing, ST.upsert_changes(existing, typed, ST.DIM_SELLER,
+                                                        "msg_offset"), ST.DIM_SELLER)
+
+
+def stream_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    typed = _typed_messages(spark, folder)
+    existing = ST.conform(read_table(spark, folder, "known_products"), ST.DIM_PRODUCT)
+    changes = ST.upsert_changes(existing, typed, ST.DIM_PRODUCT, "msg_offset")
+    return ST.apply_changes(existing, changes, ST.DIM_PRODUCT)
+
+
+def stream_dim_store(spark: SparkSession, folder: str) -> DataFrame:
+    typed = _typed_messages(spark, folder)
+    existing = ST.empty_dimension(spark, ST.DIM_STORE)
+    return ST.apply_changes(existing, ST.upsert_changes(existing, typed, ST.DIM_STORE,
+                                                        "msg_offset"), ST.DIM_STORE)
+
+
+def stream_dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    typed = _typed_messages(spark, folder)
+    existing = ST.conform(read_table(spark, folder, "known_dates"), ST.DIM_TIME)
+    return ST.apply_changes(existing, ST.time_changes(existing, typed, "msg_offset"), ST.DIM_TIME)
+
+
+def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Star facts after the whole topic: dimensions are stored first, then facts resolved."""
+    store = StarStore(spark, new_work_dir(spark, "star-facts"))
+    store.initialize(_initial_star(spark, folder))
+    store.apply_records(_typed_messages(spark, folder), 0)
+    return store.table("fact_sales")
+
+
+def star_fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.fact_rejects(_typed_messages(spark, folder, stored=False), "msg_offset")
+
+
+# -------------------------------------------------------------- streaming
+
+MESSAGES_FILE = "petstore_messages.parquet"
+
+
+def topic_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The recorded topic read as a stream from its start, copied unchanged."""
+    work = new_work_dir(spark, "topic-source")
+    query = TOPIC.record_stream(TOPIC.folder_topic_stream(spark, folder, MESSAGES_FILE),
+                                f"{work}/messages", f"{work}/_checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/messages").select("msg_offset", "value")
+
+
+def stream_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming star load over the whole topic; report table sizes."""
+    root = new_work_dir(spark, "star-stream")
+    query = start_star_stream(spark, TOPIC.folder_topic_stream(spark, folder, MESSAGES_FILE),
+                              root, _initial_star(spark, folder))
+    query.awaitTermination()
+    return StarStore(spark, root).counts()
+
+
+def star_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the star from the staging feed in arrival order, as one batch."""
+    root = new_work_dir(spark, "star-backfill")
+    store = StarStore(spark, root, seq="arrival_seq", sale_ids="dense")
+    store.initialize(_initial_star(spark, folder))
+    store.apply_records(read_feed(spark, folder), 0)
+    return store.counts(("dim_customer", "dim_seller", "dim_product", "dim_store", "dim_time",
+                         "fact_sales"))
