@@ -72,11 +72,16 @@ def producer_json(header: str = "header", fields: str = "fields") -> F.Column:
     """
     names = ", ".join(f"'{n}'" for n in PRODUCER_NUMBER_FIELDS)
     typed = (
-        f"transform(arrays_zip(`{header}` AS h, `{fields}` AS f), x -> CASE "
-        f"WHEN x.h IN ({names}) AND coalesce(x.f, '') <> '' AND contains(x.f, '.') "
-        f"AND try_cast(x.f AS DOUBLE) IS NOT NULL THEN CAST(try_cast(x.f AS DOUBLE) AS VARIANT) "
-        f"WHEN x.h IN ({names}) AND coalesce(x.f, '') <> '' AND NOT contains(x.f, '.') "
-        f"AND try_cast(x.f AS BIGINT) IS NOT NULL THEN CAST(try_cast(x.f AS BIGINT) AS VARIANT) "
-        f"ELSE CAST(coalesce(x.f, '') AS VARIANT) END)"
+        f"transform(arrays_zip(`{header}`, `{fields}`), z -> CASE "
+        f"WHEN z.`{header}` IN ({names}) AND coalesce(z.`{fields}`, '') <> '' AND contains(z.`{fields}`, '.') "
+        f"AND try_cast(z.`{fields}` AS DOUBLE) IS NOT NULL THEN CAST(try_cast(z.`{fields}` AS DOUBLE) AS VARIANT) "
+        f"WHEN z.`{header}` IN ({names}) AND coalesce(z.`{fields}`, '') <> '' AND NOT contains(z.`{fields}`, '.') "
+        f"AND try_cast(z.`{fields}` AS BIGINT) IS NOT NULL THEN CAST(try_cast(z.`{fields}` AS BIGINT) AS VARIANT) "
+        f"ELSE CAST(coalesce(z.`{fields}`, '') AS VARIANT) END)"
     )
     return F.expr(f"to_json(map_from_arrays(`{header}`, {typed}))")
+
+
+def encode_rows(rows: DataFrame) -> DataFrame:
+    """One JSON message per export data row (see :func:`producer_json`)."""
+    return rows.select("file_name", "row_number", producer_json().alias("value"))
