@@ -174,3 +174,30 @@ def csv_to_snowflake(spark: SparkSession, exports: str, warehouse_root: str) ->
     staged_rows = staged.agg(F.count(F.lit(1)).alias("row_count")) \
         .select(F.lit("staging").alias("table_name"), "row_count")
     return staged_rows.unionByName(counts)
+
+
+# ------------------------------------------------------------------ marts
+def marts_from_warehouse(warehouse: Warehouse) -> tuple[dict[str, DataFrame], DataFrame]:
+    """All 21 marts over a stored snowflake; base marts are cached for reuse."""
+    from starloom.plans import marts as M
+    dims = {t: warehouse.read(t) for t in ("dim_customers", "dim_products", "dim_stores",
+                                           "dim_suppliers")}
+    facts = warehouse.read("fact_sales")
+    return M.build_marts(dims, facts, persist_bases=True), facts
+
+
+def publish_marts(spark: SparkSession, warehouse: Warehouse, sinks: list,
+                  as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Compute the marts from the warehouse and publish all but the product sales mart.
+
+    Returns (per-mart row counts with a published flag, per-sink statuses).
+    """
+    from starloom.plans import marts as M
+    from starloom.sources.sinks import publish_fanout
+    marts, _ = marts_from_warehouse(warehouse)
+    published = {m: marts[m] for m in M.PUBLISHED_MARTS}
+    statuses = publish_fanout(spark, published, sinks, as_of)
+    counts = [marts[m].agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(m).alias("mart_name"), "row_count",
+                      F.lit(m in published).alias("published")) for m in M.ALL_MARTS]
+    return reduce(DataFrame.unionByName, counts), statuses

@@ -8,7 +8,13 @@ and :mod:`starloom.streaming`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom import jobs as J
+from starloom.operators import merge as MERGE
 
 from starloom.operators.materialize import materialize
 from starloom.session import new_work_dir
@@ -18,6 +24,7 @@ from starloom.plans import star as ST
 from starloom.plans import profile as P
 from starloom.plans import snowflake as S
 from starloom.sources import topic as TOPIC
+from starloom.sources.sinks import FolderSink
 from starloom.sources.tables import read_feed, read_table
 from starloom.streaming.star_store import StarStore
 from starloom.streaming.star_stream import start_star_stream
@@ -260,3 +267,79 @@ def star_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
     store.apply_records(read_feed(spark, folder), 0)
     return store.counts(("dim_customer", "dim_seller", "dim_product", "dim_store", "dim_time",
                          "fact_sales"))
+
+
+# ------------------------------------------------------------ batch jobs
+# Load time stamped by the insert-mode load, and the mart snapshot date.
+DEFAULT_LOADED_AT = dt.datetime(2025, 1, 15, 0, 0, 0)
+DEFAULT_AS_OF = dt.date(2025, 1, 15)
+
+
+def snowflake_distinct_load(spark: SparkSession, folder: str) -> DataFrame:
+    return J.snowflake_distinct_load(spark, folder, new_work_dir(spark, "warehouse"))
+
+
+def snowflake_insert_load(spark: SparkSession, folder: str) -> DataFrame:
+    return J.snowflake_insert_load(spark, folder, new_work_dir(spark, "warehouse"),
+                                   DEFAULT_LOADED_AT)
+
+
+def snowflake_incremental_reload(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse = J.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return J.incremental_reload(read_feed(spark, folder), warehouse, DEFAULT_LOADED_AT)
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return MERGE.assign_new_keys(read_table(spark, folder, "known_customers"),
+                                 read_feed(spark, folder), "customer_id", "customer_email")
+
+
+def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    known = read_table(spark, folder, "known_products")
+    incoming = read_feed(spark, folder).select(*[c for c in known.columns if c != "product_id"],
+                                               "arrival_seq")
+    return MERGE.insert_if_absent(known, incoming, "product_id",
+                                  ["product_name", "product_brand"], "arrival_seq")
+
+
+def distinct_append(spark: SparkSession, folder: str) -> DataFrame:
+    known = read_table(spark, folder, "known_customers")
+    return MERGE.distinct_append(known, read_feed(spark, folder), "customer_id")
+
+
+def _loaded_warehouse(spark: SparkSession, folder: str) -> J.Warehouse:
+    warehouse = J.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    J.load_snowflake(read_feed(spark, folder), warehouse, "distinct")
+    return warehouse
+
+
+def _folder_sinks(spark: SparkSession) -> list[FolderSink]:
+    root = new_work_dir(spark, "marts")
+    return [FolderSink("primary", f"{root}/primary"), FolderSink("secondary", f"{root}/secondary")]
+
+
+def publish_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the 20 marts to two folder sinks; one status row per (mart, sink)."""
+    counts, statuses = J.publish_marts(spark, _loaded_warehouse(spark, folder),
+                                       _folder_sinks(spark), DEFAULT_AS_OF)
+    return statuses
+
+
+def sales_marts_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the snowflake, compute the 21 marts and publish 20 to every sink."""
+    counts, statuses = J.publish_marts(spark, _loaded_warehouse(spark, folder),
+                                       _folder_sinks(spark), DEFAULT_AS_OF)
+    failed = [r for r in statuses.collect() if r.status != "ok"]
+    if failed:
+        raise RuntimeError(f"{len(failed)} mart writes failed: {failed[0].error}")
+    return counts
+
+
+def mart_snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the 20 published marts as dated snapshots; read back the monthly trends."""
+    sink = FolderSink("snapshots", new_work_dir(spark, "snapshots"))
+    J.publish_marts(spark, _loaded_warehouse(spark, folder), [sink], DEFAULT_AS_OF)
+    return (sink.read(spark, "monthly_trends_mart")
+            .where(F.col("created_date") == F.lit(DEFAULT_AS_OF))
+            .select("year", "month", "year_month", "monthly_revenue", "monthly_orders",
+                    "avg_order_size_monthly", "created_date"))
