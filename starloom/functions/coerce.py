@@ -1,8 +1,8 @@
 """Typing of JSON message fields with built-in expressions.
 
-A message is parsed once into a VARIANT; each field is read from it as text,
-and for integer fields the JSON kind (number or string) is kept, because a
-JSON number 3.7 means 3 while the string "3.7" is not an integer.
+Each message is parsed by ``from_json`` into text fields, and once more into
+double-typed integer fields whose only purpose is to tell a JSON number from a
+JSON string: the number 3.7 means 3, while the string "3.7" is not an integer.
 """
 
 from __future__ import annotations
@@ -15,39 +15,38 @@ from pyspark.sql import functions as F
 from starloom.schemas import (FEED_NAMES, MESSAGE_DATE_FIELDS, MESSAGE_DECIMAL_FIELDS,
                               MESSAGE_INT_FIELDS, STRICT_OPTIONAL_FIELDS)
 
-VARIANT_COL = "__sl_variant"
+TEXT_COL = "__sl_text"
+KIND_COL = "__sl_kind"
 NUMBER_FLAG = "__sl_is_number_"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 _PART = "__sl_date_"
 
 
-def parsed_variant(value: str = "value") -> Column:
-    """The message as a VARIANT, or NULL when it is not valid JSON."""
-    return F.expr(f"try_parse_json(`{value}`)")
-
-
-def is_json_object(value: str = "value", variant: str = VARIANT_COL) -> Column:
+def is_json_object(value: str = "value") -> Column:
     """True when the text is exactly one JSON object (not an array, scalar or null).
 
-    A valid JSON text that starts with '{' is an object; requiring the closing
-    '}' at the end also rejects an object followed by trailing garbage.
+    ``json_object_keys`` is NULL for anything but a valid JSON object; the
+    closing '}' at the end also rejects an object followed by trailing text.
     """
-    return (F.col(variant).isNotNull()
-            & F.col(value).rlike(r"^\s*\{")
+    return (F.expr(f"json_object_keys(`{value}`)").isNotNull()
             & F.col(value).rlike(r"\}\s*$"))
 
 
-def field_text(name: str, variant: str = VARIANT_COL) -> Column:
-    """The field as text: strings as is, numbers as their JSON text, null/absent as NULL."""
-    return F.expr(f"variant_get(`{variant}`, '$.{name}', 'string')")
+def fields_as_text(value: str = "value", names: list[str] | None = None) -> Column:
+    """All fields as text: strings as is, numbers as their JSON text, null/absent NULL."""
+    names = names or FEED_NAMES
+    return F.from_json(F.col(value), ", ".join(f"`{n}` string" for n in names))
+
 
+def number_kinds(value: str = "value", names: list[str] | None = None) -> Column:
+    """For each field, a non-NULL double exactly when its JSON value is a number.
 
-def field_is_number(name: str, variant: str = VARIANT_COL) -> Column:
-    return F.coalesce(
-        F.expr(f"schema_of_variant(variant_get(`{variant}`, '$.{name}'))").rlike(_NUMERIC_KINDS),
-        F.lit(False))
+    Numeric fields of a JSON schema reject JSON strings, and partial results
+    keep the other fields of the record, so one parse yields every flag.
+    """
+    names = names or MESSAGE_INT_FIELDS
+    return F.from_json(F.col(value), ", ".join(f"`{n}` double" for n in names))
 
 
 def lenient_int(text: Column, is_number: Column) -> Column:
@@ -99,24 +98,25 @@ def with_date_parts(records):
     return records.select("*", *[c for n in MESSAGE_DATE_FIELDS for c in us_date_parts(n)])
 
 
-def strict_violations(names: list[str] | None = None) -> Column:
-    """Comma-separated names of the fields that fail strict typing (NULL when none).
+def strict_failure(name: str) -> Column:
+    """True when field ``name`` fails strict typing.
 
-    Expects the text columns and the typed columns (prefixed ``__typed_``).
+    Expects the text column ``name`` and the typed column ``__typed_<name>``:
+    a required field fails when absent or null, and a present integer,
+    decimal or date field fails when it does not type.
     """
-    names = names or FEED_NAMES
-    checks = []
-    for n in names:
-        missing = F.col(n).isNull()
-        if n in STRICT_OPTIONAL_FIELDS:
-            bad = F.lit(False)
-        elif n in MESSAGE_INT_FIELDS or n in MESSAGE_DECIMAL_FIELDS or n in MESSAGE_DATE_FIELDS:
-            bad = missing | F.col(f"__typed_{n}").isNull()
-        else:
-            bad = missing
-        checks.append(F.when(bad, F.lit(n)))
-    joined = F.concat_ws(",", F.array_compact(F.array(*checks)))
-    return F.when(joined != "", joined)
+    missing = F.col(name).isNull()
+    if name in STRICT_OPTIONAL_FIELDS:
+        return F.lit(False)
+    if name in MESSAGE_INT_FIELDS or name in MESSAGE_DECIMAL_FIELDS or name in MESSAGE_DATE_FIELDS:
+        return missing | F.col(f"__typed_{name}").isNull()
+    return missing
+
+
+def violation_names(flags: dict[str, str]) -> Column:
+    """Comma-separated names of the fields whose flag column is true."""
+    return F.concat_ws(",", F.array_compact(F.array(
+        *[F.when(F.col(flag), F.lit(name)) for name, flag in flags.items()])))
 
 
 def any_null(cols: list[str]) -> Column:

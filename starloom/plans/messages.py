@@ -7,17 +7,16 @@ exactly one JSON object are quarantined rather than failing the stream.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.coerce import (NUMBER_FLAG, VARIANT_COL, field_is_number, field_text,
-                                       is_json_object, parsed_variant, strict_violations,
-                                       typed_field, with_date_parts)
-from starloom.schemas import FEED_NAMES, MESSAGE_INT_FIELDS, PRODUCER_NUMBER_FIELDS
-
-
-def _with_variant(messages: DataFrame) -> DataFrame:
-    return messages.withColumn(VARIANT_COL, parsed_variant("value"))
+from starloom.functions.coerce import (KIND_COL, NUMBER_FLAG, TEXT_COL, fields_as_text,
+                                       is_json_object, number_kinds, strict_failure,
+                                       typed_field, violation_names, with_date_parts)
+from starloom.schemas import (FEED_NAMES, MESSAGE_INT_FIELDS, PRODUCER_NUMBER_FIELDS,
+                              STRICT_OPTIONAL_FIELDS)
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",),
@@ -27,17 +26,20 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",),
     With ``with_kinds`` the integer fields also carry a hidden flag telling
     whether the JSON value was a number, which lenient typing needs.
     """
-    v = _with_variant(messages).where(is_json_object())
-    cols = [*keep, *[field_text(n).alias(n) for n in FEED_NAMES]]
+    cols = [*keep, fields_as_text().alias(TEXT_COL)]
+    if with_kinds:
+        cols.append(number_kinds().alias(KIND_COL))
+    parsed = messages.where(is_json_object()).select(*cols)
+    out = [*keep, *[F.col(f"{TEXT_COL}.`{n}`").alias(n) for n in FEED_NAMES]]
     if with_kinds:
-        cols += [field_is_number(n).alias(NUMBER_FLAG + n) for n in MESSAGE_INT_FIELDS]
-    return v.select(*cols)
+        out += [F.col(f"{KIND_COL}.`{n}`").isNotNull().alias(NUMBER_FLAG + n)
+                for n in MESSAGE_INT_FIELDS]
+    return parsed.select(*out)
 
 
 def message_rejects(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Messages that are not exactly one JSON object, copied unchanged."""
-    v = _with_variant(messages)
-    return v.where(~F.coalesce(is_json_object(), F.lit(False))).select(*keep, "value")
+    return messages.where(~F.coalesce(is_json_object(), F.lit(False))).select(*keep, "value")
 
 
 def coerce_lenient(records: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
@@ -50,15 +52,23 @@ def coerce_strict(records: DataFrame, keep: tuple[str, ...] = ("msg_offset",)
     """Split records into accepted typed rows and rejects naming the offending fields.
 
     A record is rejected when a required field is absent or null, or when a
-    present integer, decimal or date field does not type.
+    present integer, decimal or date field does not type.  Rows are split on
+    one boolean per field; the list of names is built for rejects only.
     """
+    flags = {n: f"__bad_{n}" for n in FEED_NAMES if n not in STRICT_OPTIONAL_FIELDS}
     typed = with_date_parts(records).select(
-        *keep, *FEED_NAMES,
-        *[typed_field(n).alias(f"__typed_{n}") for n in FEED_NAMES],
-    ).withColumn("violations", strict_violations())
-    accepted = (typed.where(F.col("violations").isNull())
+        *keep, *FEED_NAMES, *[typed_field(n).alias(f"__typed_{n}") for n in FEED_NAMES])
+    # The partition id is nondeterministic; a filter that reads it stays
+    # above this projection, so Catalyst does not re-derive every typed field
+    # (and re-parse the JSON for each) inside an uncompiled filter.
+    flagged = typed.select("*", *[strict_failure(n).alias(f) for n, f in flags.items()],
+                           F.spark_partition_id().alias("__sl_barrier"))
+    failed = reduce(lambda a, b: a | b, [F.col(f) for f in flags.values()])
+    kept = F.col("__sl_barrier") >= 0
+    accepted = (flagged.where(~failed & kept)
                 .select(*keep, *[F.col(f"__typed_{n}").alias(n) for n in FEED_NAMES]))
-    rejected = typed.where(F.col("violations").isNotNull()).select(*keep, "violations")
+    rejected = flagged.where(failed & kept).select(*keep,
+                                                   violation_names(flags).alias("violations"))
     return accepted, rejected
 
 

@@ -185,8 +185,13 @@ def fact_rejects(records: DataFrame, seq: str) -> DataFrame:
     for name, cols in reversed(FACT_KEYS):
         reason = F.when(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]),
                         F.lit(name)).otherwise(reason)
-    return (records.select(F.col(seq).alias("msg_offset"), reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    # Reading the nondeterministic partition id keeps the filter above the
+    # projection, so the reason is computed once per record, not re-derived
+    # from upstream typing inside the filter.
+    return (records.select(F.col(seq).alias("msg_offset"), reason.alias("reason"),
+                           F.spark_partition_id().alias("__sl_barrier"))
+            .where(F.col("reason").isNotNull() & (F.col("__sl_barrier") >= 0))
+            .drop("__sl_barrier"))
 
 
 def build_star(records: DataFrame, initial: dict[str, DataFrame], seq: str,
