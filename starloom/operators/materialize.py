@@ -18,3 +18,17 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     target = path or new_work_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.parquet(target)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer.
+
+    Parsing JSON costs far more per row than moving the raw text, so a source
+    with few partitions (a topic with few partitions, a file with one large
+    row group) is spread before CPU-heavy per-row work.  Sources that are
+    already wide pass through without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -17,8 +17,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starloom.operators.ids import max_id, with_dense_ids
+from starloom.operators.ids import max_id, unique_row_ids, with_dense_ids
 from starloom.schemas import (STAR_CUSTOMER, STAR_PRODUCT, STAR_SELLER, STAR_STORE,
                               STAR_SUPPLIER_PART, STAR_TIME)
 
@@ -61,25 +62,32 @@ def _keyed(cols: tuple[str, ...]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
+_TYPES = {
+    "customer_id": T.LongType(), "seller_id": T.LongType(), "product_id": T.LongType(),
+    "store_id": T.LongType(), "time_id": T.LongType(), "customer_age": T.IntegerType(),
+    "product_price": T.DecimalType(10, 2), "product_quantity": T.IntegerType(),
+    "product_weight": T.DecimalType(10, 2), "product_rating": T.DecimalType(3, 1),
+    "product_reviews": T.IntegerType(), "product_release_date": T.DateType(),
+    "product_expiry_date": T.DateType(), "sale_date": T.DateType(),
+    "sale_year": T.IntegerType(), "sale_month": T.IntegerType(), "sale_day": T.IntegerType(),
+    "sale_quarter": T.IntegerType(),
+}
+
+
+def dimension_schema(dim: StarDim) -> T.StructType:
+    """Column types of a star table (text columns are strings)."""
+    return T.StructType([T.StructField(c, _TYPES.get(c, T.StringType())) for c in dim.output])
+
+
 def empty_dimension(spark, dim: StarDim) -> DataFrame:
     """An empty dimension table with the star column types."""
-    types = {
-        "customer_id": "bigint", "seller_id": "bigint", "product_id": "bigint",
-        "store_id": "bigint", "time_id": "bigint", "customer_age": "int",
-        "product_price": "decimal(10,2)", "product_quantity": "int",
-        "product_weight": "decimal(10,2)", "product_rating": "decimal(3,1)",
-        "product_reviews": "int", "product_release_date": "date", "product_expiry_date": "date",
-        "sale_date": "date", "sale_year": "int", "sale_month": "int", "sale_day": "int",
-        "sale_quarter": "int",
-    }
-    ddl = ", ".join(f"{c} {types.get(c, 'string')}" for c in dim.output)
-    return spark.createDataFrame([], ddl)
+    return spark.createDataFrame([], dimension_schema(dim))
 
 
 def conform(df: DataFrame, dim: StarDim) -> DataFrame:
     """Project a table onto the dimension's columns and types."""
-    target = empty_dimension(df.sparkSession, dim).schema
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                       for f in dimension_schema(dim).fields])
 
 
 def upsert_changes(existing: DataFrame, records: DataFrame, dim: StarDim, seq: str,
@@ -161,8 +169,9 @@ def resolve_facts(records: DataFrame, dims: dict[str, DataFrame], seq: str,
     ``dims`` must hold a row for every key of the records (the current rows
     of each dimension, or at least those of this batch); each key is unique
     there, so every join is one-to-one.  With ``sale_ids='sequence'`` the
-    record's unique sequence number is the sale id; with ``'dense'`` ids are
-    numbered from 1.
+    record's unique sequence number is the sale id; with ``'unique'`` (for
+    sequences that repeat, such as copied feed rows) ids are unique per row
+    without a shuffle.
     """
     f = records.where(fact_ready(records)).select(
         seq, "customer_email", "seller_email", "product_name", "product_brand", "store_name",
@@ -173,8 +182,7 @@ def resolve_facts(records: DataFrame, dims: dict[str, DataFrame], seq: str,
     if sale_ids == "sequence":
         f = f.withColumn("sale_id", F.col(seq).cast("long"))
     else:
-        f = with_dense_ids(f, "sale_id", [seq, "customer_id", "seller_id", "product_id",
-                                          "store_id", "time_id"])
+        f = f.withColumn("sale_id", unique_row_ids())
     return f.select("sale_id", F.col(seq).alias("msg_offset"), "customer_id", "seller_id",
                     "product_id", "store_id", "time_id", "sale_quantity", "sale_total_price")
 
@@ -192,18 +200,3 @@ def fact_rejects(records: DataFrame, seq: str) -> DataFrame:
                            F.spark_partition_id().alias("__sl_barrier"))
             .where(F.col("reason").isNotNull() & (F.col("__sl_barrier") >= 0))
             .drop("__sl_barrier"))
-
-
-def build_star(records: DataFrame, initial: dict[str, DataFrame], seq: str,
-               sale_ids: str = "sequence") -> dict[str, DataFrame]:
-    """The star after applying all records as one batch to the initial tables."""
-    out: dict[str, DataFrame] = {}
-    for dim in UPSERT_DIMS:
-        existing = conform(initial[dim.table], dim) if dim.table in initial else \
-            empty_dimension(records.sparkSession, dim)
-        out[dim.table] = apply_changes(existing, upsert_changes(existing, records, dim, seq), dim)
-    existing = conform(initial["dim_time"], DIM_TIME) if "dim_time" in initial else \
-        empty_dimension(records.sparkSession, DIM_TIME)
-    out["dim_time"] = apply_changes(existing, time_changes(existing, records, seq), DIM_TIME)
-    out["fact_sales"] = resolve_facts(records, out, seq, sale_ids)
-    return out

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom import jobs as J
 from starloom.operators import merge as MERGE
 
-from starloom.operators.materialize import materialize
+from starloom.operators.materialize import materialize, spread
 from starloom.session import new_work_dir
 from starloom.plans import marts as M
 from starloom.plans import messages as MSG
@@ -157,7 +157,7 @@ def mart_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "petstore_messages")
+    return spread(read_table(spark, folder, "petstore_messages"))
 
 
 def _typed_messages(spark: SparkSession, folder: str, stored: bool = True) -> DataFrame:
@@ -262,7 +262,7 @@ def stream_star_load(spark: SparkSession, folder: str) -> DataFrame:
 def star_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the star from the staging feed in arrival order, as one batch."""
     root = new_work_dir(spark, "star-backfill")
-    store = StarStore(spark, root, seq="arrival_seq", sale_ids="dense")
+    store = StarStore(spark, root, seq="arrival_seq", sale_ids="unique")
     store.initialize(_initial_star(spark, folder))
     store.apply_records(read_feed(spark, folder), 0)
     return store.counts(("dim_customer", "dim_seller", "dim_product", "dim_store", "dim_time",

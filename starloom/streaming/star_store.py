@@ -5,6 +5,8 @@ so every table is a folder of per-batch sub-folders (``batch=N``):
 
 * a dimension's ``batch=N`` holds the rows batch N changed or added; the
   current table is the row of each id from its latest batch;
+* ``records`` holds batch N's parsed and typed messages, so the upserts start
+  from a plain scan and the batch can be audited;
 * ``fact_sales``, ``rejects`` and ``fact_rejects`` hold what batch N appended;
 * ``batch=-1`` holds the initial tables.
 
@@ -21,12 +23,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.materialize import spread
 from starloom.plans import messages as MSG
 from starloom.plans import star as ST
 
 BATCH = "batch"
 INITIAL_BATCH = -1
-APPEND_TABLES = ("fact_sales", "rejects", "fact_rejects")
+APPEND_TABLES = ("records", "fact_sales", "rejects", "fact_rejects")
 COUNTED_TABLES = ("dim_customer", "dim_seller", "dim_product", "dim_store", "dim_time",
                   "fact_sales", "rejects")
 
@@ -107,12 +110,12 @@ class StarStore:
 
     def process_messages(self, messages: DataFrame, batch_id: int) -> None:
         """One micro-batch of raw topic messages: quarantine, type, upsert, append."""
+        messages = spread(messages)
         self.write(MSG.message_rejects(messages), "rejects", batch_id)
-        typed = MSG.coerce_lenient(MSG.parse_messages(messages, with_kinds=True)).persist()
-        try:
-            self.apply_records(typed, batch_id)
-        finally:
-            typed.unpersist()
+        self.write(MSG.coerce_lenient(MSG.parse_messages(messages, with_kinds=True)), "records",
+                   batch_id)
+        self.apply_records(self.spark.read.parquet(self.batch_path("records", batch_id)),
+                           batch_id)
 
     # ----------------------------------------------------------- reading
     def table(self, table: str) -> DataFrame:
