@@ -95,3 +95,15 @@ def producer_json(header: str = "header", fields: str = "fields") -> F.Column:
 def encode_rows(rows: DataFrame) -> DataFrame:
     """One JSON message per export data row (see :func:`producer_json`)."""
     return rows.select("file_name", "row_number", producer_json().alias("value"))
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names).
+MESSAGE_REJECTS_SQL = r"""
+SELECT msg_offset, value FROM petstore_messages
+WHERE NOT coalesce(CASE WHEN json_valid(value)
+                        THEN json_type(value) = 'OBJECT' AND regexp_matches(value, '\}\s*$')
+                        ELSE false END, false)
+"""
+
+TOPIC_SOURCE_SQL = "SELECT msg_offset, value FROM petstore_messages"

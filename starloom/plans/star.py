@@ -200,3 +200,42 @@ def fact_rejects(records: DataFrame, seq: str) -> DataFrame:
                            F.spark_partition_id().alias("__sl_barrier"))
             .where(F.col("reason").isNotNull() & (F.col("__sl_barrier") >= 0))
             .drop("__sl_barrier"))
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): records of JSON-object messages lacking a
+# fact key, with the first missing key; a sale date is usable when it is
+# M/d/yyyy with a month of 1-12 and a day of 1-31.
+STAR_FACT_REJECTS_SQL = r"""
+WITH objects AS (
+  SELECT msg_offset, value FROM petstore_messages
+  WHERE coalesce(CASE WHEN json_valid(value)
+                      THEN json_type(value) = 'OBJECT' AND regexp_matches(value, '\}\s*$')
+                      ELSE false END, false)),
+fields AS (
+  SELECT msg_offset,
+    json_extract_string(value, '$.customer_email') AS customer_email,
+    json_extract_string(value, '$.seller_email') AS seller_email,
+    json_extract_string(value, '$.product_name') AS product_name,
+    json_extract_string(value, '$.product_brand') AS product_brand,
+    json_extract_string(value, '$.store_name') AS store_name,
+    json_extract_string(value, '$.store_location') AS store_location,
+    regexp_extract(json_extract_string(value, '$.sale_date'),
+                   '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', ['m', 'd', 'y']) AS parts
+  FROM objects),
+dated AS (
+  SELECT *, (TRY_CAST(parts.m AS INTEGER) BETWEEN 1 AND 12
+             AND TRY_CAST(parts.d AS INTEGER) BETWEEN 1 AND 31
+             AND TRY_CAST(parts.y AS INTEGER) >= 1) AS has_date
+  FROM fields)
+SELECT msg_offset,
+  CASE WHEN customer_email IS NULL THEN 'customer'
+       WHEN seller_email IS NULL THEN 'seller'
+       WHEN product_name IS NULL OR product_brand IS NULL THEN 'product'
+       WHEN store_name IS NULL OR store_location IS NULL THEN 'store'
+       ELSE 'time' END AS reason
+FROM dated
+WHERE customer_email IS NULL OR seller_email IS NULL OR product_name IS NULL
+   OR product_brand IS NULL OR store_name IS NULL OR store_location IS NULL
+   OR NOT coalesce(has_date, false)
+"""
