@@ -29,6 +29,8 @@ from starloom.plans import star as ST
 
 BATCH = "batch"
 INITIAL_BATCH = -1
+SNAPSHOTS = "_snapshots"
+UPTO = "upto"
 APPEND_TABLES = ("records", "fact_sales", "rejects", "fact_rejects")
 COUNTED_TABLES = ("dim_customer", "dim_seller", "dim_product", "dim_store", "dim_time",
                   "fact_sales", "rejects")
@@ -61,9 +63,51 @@ class StarStore:
     def write(self, df: DataFrame, table: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.batch_path(table, batch_id))
 
+    def snapshot_path(self, table: str, upto: int) -> str:
+        return f"{self.root}/{SNAPSHOTS}/{table}/{UPTO}={upto}"
+
+    def latest_snapshot(self, table: str, before: int | None = None) -> int | None:
+        """The newest compaction point of ``table`` usable before batch ``before``."""
+        folder = f"{self.root}/{SNAPSHOTS}/{table}"
+        if not path_exists(self.spark, folder):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        points = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith(f"{UPTO}=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                points.append(int(name.split("=", 1)[1]))
+        usable = [p for p in points if before is None or p < before]
+        return max(usable) if usable else None
+
     def history(self, table: str, before: int | None = None) -> DataFrame:
+        """Rows of ``table`` from batches before ``before``.
+
+        After a compaction the latest snapshot stands for every batch up to
+        its point, so only later batch folders are read.
+        """
         hist = self.spark.read.parquet(self.table_path(table))
-        return hist if before is None else hist.where(F.col(BATCH) < before)
+        if before is not None:
+            hist = hist.where(F.col(BATCH) < before)
+        upto = self.latest_snapshot(table, before) if table not in APPEND_TABLES else None
+        if upto is None:
+            return hist
+        snap = self.spark.read.parquet(self.snapshot_path(table, upto))
+        return snap.unionByName(hist.where(F.col(BATCH) > upto))
+
+    def compact(self, upto: int) -> None:
+        """Write each dimension's current rows as of batch ``upto`` as a snapshot.
+
+        Later reads start from the snapshot instead of every earlier batch
+        folder, so a batch's cost stops growing with the stream's age.  Older
+        folders are left in place for the retention policy of the storage.
+        """
+        for dim in ST.ALL_DIMS:
+            current = self.current(dim, upto + 1).withColumn(BATCH, F.lit(upto))
+            current.write.mode("overwrite").parquet(self.snapshot_path(dim.table, upto))
 
     @staticmethod
     def latest_per_id(history: DataFrame, dim: ST.StarDim) -> DataFrame:

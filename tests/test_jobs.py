@@ -107,3 +107,23 @@ def test_marts_add_up_to_fact_revenue(spark, sf0001):
     J.load_snowflake(read_table(spark, sf0001, "petstore_feed"), warehouse, "distinct")
     marts, facts = J.marts_from_warehouse(warehouse)
     assert all(r.ok for r in M.revenue_reconciliation(marts, facts).collect())
+
+
+def test_compaction_keeps_tables_and_later_batches(spark, sf0001):
+    messages = read_table(spark, sf0001, "petstore_messages")
+    initial = {"dim_customer": read_table(spark, sf0001, "known_customers"),
+               "dim_product": read_table(spark, sf0001, "known_products"),
+               "dim_time": read_table(spark, sf0001, "known_dates")}
+    parts = [messages.where((F.col("msg_offset") >= lo) & (F.col("msg_offset") < lo + 70))
+             for lo in (0, 70, 140)]
+    plain = StarStore(spark, new_work_dir(spark, "plain"))
+    plain.initialize(initial)
+    compacted = StarStore(spark, new_work_dir(spark, "compacted"))
+    compacted.initialize(initial)
+    for batch, part in enumerate(parts):
+        plain.process_messages(part, batch)
+        compacted.process_messages(part, batch)
+        if batch == 0:
+            compacted.compact(0)
+    assert compacted.latest_snapshot("dim_customer") == 0
+    assert _star_snapshot(compacted) == _star_snapshot(plain)
