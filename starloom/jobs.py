@@ -21,6 +21,7 @@ from starloom.plans import snowflake as S
 from starloom.sources import csv_export as CSV
 from starloom.sources import topic as TOPIC
 from starloom.sources.tables import read_feed
+from starloom.session import run_concurrently
 from starloom.streaming.star_store import path_exists
 
 SNOWFLAKE_TABLES = ("dim_customers", "dim_sellers", "dim_products", "dim_stores",
@@ -85,9 +86,12 @@ def load_snowflake(feed: DataFrame, warehouse: Warehouse, mode: str = "distinct"
     try:
         existing = {t: warehouse.read(t).drop("created_at")
                     for t in SNOWFLAKE_TABLES[:-1] if warehouse.exists(t)} if load > 1 else {}
-        for spec in (S.CUSTOMERS, S.SELLERS, S.PRODUCTS, S.STORES, S.SUPPLIERS):
-            rows = S.build_dimension(staged, spec, mode, existing.get(spec.table))
-            warehouse.append(_stamp(rows, loaded_at), spec.table, load)
+        specs = (S.CUSTOMERS, S.SELLERS, S.PRODUCTS, S.STORES, S.SUPPLIERS)
+        run_concurrently([
+            lambda spec=spec: warehouse.append(
+                _stamp(S.build_dimension(staged, spec, mode, existing.get(spec.table)),
+                       loaded_at), spec.table, load)
+            for spec in specs])
         dims = {spec.table: warehouse.read(spec.table).drop("created_at")
                 for spec in (S.CUSTOMERS, S.SELLERS, S.PRODUCTS, S.STORES, S.SUPPLIERS)}
         pets = S.build_pets(staged, dims["dim_customers"], mode, existing.get("dim_pets"))

@@ -70,3 +70,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured shuffle width, used to size hash buckets."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def run_concurrently(tasks: list, max_workers: int = 4) -> list:
+    """Run independent Spark actions from several driver threads; return results in order.
+
+    Small jobs (a dimension upsert, a mart write) leave most cores idle when
+    run one after another; submitted together, the scheduler interleaves
+    their stages.  The first failure is raised after all tasks finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if len(tasks) <= 1 or max_workers <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        errors = [f.exception() for f in futures]
+        for error in errors:
+            if error is not None:
+                raise error
+        return [f.result() for f in futures]

@@ -180,15 +180,18 @@ class CassandraSink:
 
 
 def publish_fanout(spark: SparkSession, marts: dict[str, DataFrame], sinks: list,
-                   as_of: dt.date) -> DataFrame:
+                   as_of: dt.date, parallelism: int = 4) -> DataFrame:
     """Write every mart to every sink; a failing write is recorded, not raised.
 
     Each mart is cached and counted once, then written to each sink, so it is
-    computed once however many sinks there are.  Returns one status row per
-    (mart, sink): a table of at most marts x sinks rows.
+    computed once however many sinks there are; different marts are published
+    concurrently.  Returns one status row per (mart, sink): a table of at most
+    marts x sinks rows.
     """
-    statuses: list[tuple] = []
-    for mart, df in marts.items():
+    from starloom.session import run_concurrently
+
+    def publish(mart: str, df: DataFrame) -> list[tuple]:
+        statuses: list[tuple] = []
         cached = df.persist()
         try:
             rows = cached.count()
@@ -198,9 +201,13 @@ def publish_fanout(spark: SparkSession, marts: dict[str, DataFrame], sinks: list
                     statuses.append((mart, sink.name, "ok", rows, None))
                 except Exception as exc:
                     statuses.append((mart, sink.name, "failed", None,
-                                        f"{type(exc).__name__}: {exc}"[:2000]))
+                                     f"{type(exc).__name__}: {exc}"[:2000]))
         finally:
             cached.unpersist()
+        return statuses
+
+    results = run_concurrently([lambda m=m, d=d: publish(m, d) for m, d in marts.items()],
+                               parallelism)
     return spark.createDataFrame(
-        statuses, "mart_name string, sink_name string, status string, rows_written bigint, "
-                     "error string")
+        [row for rows in results for row in rows],
+        "mart_name string, sink_name string, status string, rows_written bigint, error string")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from starloom.operators.materialize import spread
 from starloom.plans import messages as MSG
 from starloom.plans import star as ST
+from starloom.session import run_concurrently
 
 BATCH = "batch"
 INITIAL_BATCH = -1
@@ -47,8 +48,9 @@ class StarStore:
     """The star's tables below ``root``, updated batch by batch."""
 
     def __init__(self, spark: SparkSession, root: str, seq: str = "msg_offset",
-                 sale_ids: str = "sequence"):
+                 sale_ids: str = "sequence", parallelism: int = 5):
         self.spark = spark
+        self.parallelism = parallelism
         self.root = root.rstrip("/")
         self.seq = seq
         self.sale_ids = sale_ids
@@ -122,35 +124,47 @@ class StarStore:
     # ----------------------------------------------------------- loading
     def initialize(self, initial: dict[str, DataFrame]) -> None:
         """Write the starting tables once; an existing store is left as it is."""
+        tasks = []
         for dim in ST.ALL_DIMS:
             if path_exists(self.spark, self.batch_path(dim.table, INITIAL_BATCH)):
                 continue
             start = initial.get(dim.table)
             rows = ST.conform(start, dim) if start is not None else \
                 ST.empty_dimension(self.spark, dim)
-            self.write(rows, dim.table, INITIAL_BATCH)
+            tasks.append(lambda rows=rows, dim=dim: self.write(rows, dim.table, INITIAL_BATCH))
+        run_concurrently(tasks, self.parallelism)
 
-    def apply_records(self, typed: DataFrame, batch_id: int) -> None:
-        """Upsert the dimensions from typed records, then append their facts."""
+    def _upsert(self, dim: ST.StarDim, typed: DataFrame, batch_id: int) -> DataFrame:
+        """Write batch ``batch_id``'s changes to one dimension; return its lookup rows."""
         seq = self.seq
-        lookups: dict[str, DataFrame] = {}
-        for dim in ST.ALL_DIMS:
-            hist = self.history(dim.table, batch_id)
-            keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in dim.key])
-            keys = typed.where(keyed).select(*dim.key).distinct()
-            existing = self.latest_per_id(hist.join(keys, list(dim.key), "left_semi"), dim)
-            top = hist.agg(F.max(dim.id_col).alias("max_id"))
-            if dim is ST.DIM_TIME:
-                changes = ST.time_changes(existing, typed, seq, top)
-            else:
-                changes = ST.upsert_changes(existing, typed, dim, seq, top)
-            self.write(changes, dim.table, batch_id)
-            written = self.spark.read.parquet(self.batch_path(dim.table, batch_id))
-            lookups[dim.table] = written if dim is not ST.DIM_TIME else \
-                ST.conform(existing, dim).unionByName(ST.conform(written, dim))
-        facts = ST.resolve_facts(typed, lookups, seq, self.sale_ids)
-        self.write(facts, "fact_sales", batch_id)
-        self.write(ST.fact_rejects(typed, seq), "fact_rejects", batch_id)
+        hist = self.history(dim.table, batch_id)
+        keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in dim.key])
+        keys = typed.where(keyed).select(*dim.key).distinct()
+        existing = self.latest_per_id(hist.join(keys, list(dim.key), "left_semi"), dim)
+        top = hist.agg(F.max(dim.id_col).alias("max_id"))
+        if dim is ST.DIM_TIME:
+            changes = ST.time_changes(existing, typed, seq, top)
+        else:
+            changes = ST.upsert_changes(existing, typed, dim, seq, top)
+        self.write(changes, dim.table, batch_id)
+        written = self.spark.read.parquet(self.batch_path(dim.table, batch_id))
+        if dim is not ST.DIM_TIME:
+            return written
+        return ST.conform(existing, dim).unionByName(ST.conform(written, dim))
+
+    def apply_records(self, typed: DataFrame, batch_id: int) -> None:
+        """Upsert the dimensions from typed records, then append their facts.
+
+        The five dimensions are independent, so their upserts run as
+        concurrent jobs; facts start only after all of them are written.
+        """
+        dims = list(ST.ALL_DIMS)
+        lookups = dict(zip([d.table for d in dims], run_concurrently(
+            [lambda d=d: self._upsert(d, typed, batch_id) for d in dims], self.parallelism)))
+        facts = ST.resolve_facts(typed, lookups, self.seq, self.sale_ids)
+        run_concurrently([lambda: self.write(facts, "fact_sales", batch_id),
+                          lambda: self.write(ST.fact_rejects(typed, self.seq), "fact_rejects",
+                                             batch_id)], self.parallelism)
 
     def process_messages(self, messages: DataFrame, batch_id: int) -> None:
         """One micro-batch of raw topic messages: quarantine, type, upsert, append."""
