@@ -43,9 +43,12 @@ def with_dense_ids(df: DataFrame, id_col: str, order_cols: list[str],
         sizes = sizes.unionByName(base)
     lower = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_BUCKET, F.coalesce(F.sum(_SIZE).over(lower), F.lit(0)).alias(_OFFSET))
-    return (ranked.join(F.broadcast(offsets), _BUCKET)
-            .withColumn(id_col, (F.col(_OFFSET) + F.col(_RANK)).cast("long"))
-            .drop(_BUCKET, _RANK, _OFFSET))
+    # Null-safe equality keeps Catalyst from inferring an is-not-null filter
+    # into one side only; both sides then share one shuffle of the ranked rows.
+    offsets = offsets.withColumnRenamed(_BUCKET, "__sl_obucket")
+    joined = ranked.join(F.broadcast(offsets), F.col(_BUCKET).eqNullSafe(F.col("__sl_obucket")))
+    return (joined.withColumn(id_col, (F.col(_OFFSET) + F.col(_RANK)).cast("long"))
+            .drop(_BUCKET, _RANK, _OFFSET, "__sl_obucket"))
 
 
 def max_id(df: DataFrame, id_col: str) -> DataFrame:
