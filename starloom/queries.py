@@ -107,8 +107,10 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows without a fact.  Lookups need only the dimensions' key values,
+    which are the feed's own projections, so no ids are assigned here."""
     feed = read_feed(spark, folder)
-    return S.fact_rejects(feed, S.build_snowflake(feed))
+    return S.fact_rejects(feed, {spec.table: spec.project(feed) for spec in S.FACT_DIMS})
 
 
 # ------------------------------------------------------------------ marts
