@@ -101,6 +101,8 @@ FACT_REASONS: dict[str, str] = {
 }
 
 PET_COLUMNS = ("customer_id", "pet_type", "pet_name", "pet_breed")
+# Number of shuffle keys rows with a NULL lookup value are spread over in left joins.
+NULL_KEY_SPREAD = 1024
 PET_UNIQUE = ("customer_id", "pet_name", "pet_breed")
 PET_OWNER_KEY = ("first_name", "last_name", "email", "age", "country")
 
@@ -238,9 +240,15 @@ def fact_rejects(feed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     for spec in reversed(FACT_DIMS):
         keys = [spec.feed_name(n) for n in spec.lookup]
         flag = f"__found_{spec.table}"
+        # A row with a NULL key can never match, but a left join keeps it, and
+        # all such rows would hash to one partition.  The salt spreads them
+        # over NULL_KEY_SPREAD values while matchable rows carry salt 0.
+        salt = F.when(_all_not_null(keys), F.lit(0)).otherwise(
+            F.pmod(F.col("arrival_seq"), F.lit(NULL_KEY_SPREAD)) + 1)
         found = (dims[spec.table].select(*[F.col(n).alias(spec.feed_name(n)) for n in spec.lookup])
-                 .distinct().withColumn(flag, F.lit(True)))
-        rows = rows.join(found, keys, "left")
+                 .distinct().withColumn(flag, F.lit(True)).withColumn("__salt", F.lit(0)))
+        rows = rows.withColumn("__salt", salt).join(found, [*keys, "__salt"], "left") \
+            .drop("__salt")
         missing = F.col(flag).isNull()
         reason = F.when(missing, F.lit(FACT_REASONS[spec.table])).otherwise(reason)
         null_key = F.when(missing, ~_all_not_null(keys)).otherwise(null_key)
