@@ -41,55 +41,55 @@ _QUALITY = [("product_id", "int"), ("name", "string"), ("category", "string"),
 
 
 @dataclass(frozen=True)
-class MartContract:
+class MartLayout:
     columns: list[tuple[str, str]]
     sort_key: list[str]
     monthly: bool = False
     date_column: str = "created_date"
 
 
-MART_CONTRACTS: dict[str, MartContract] = {
-    "top_10_products": MartContract(_PRODUCT_TOP, ["total_quantity", "product_id"], True),
-    "category_revenue_mart": MartContract(
+MART_LAYOUTS: dict[str, MartLayout] = {
+    "top_10_products": MartLayout(_PRODUCT_TOP, ["total_quantity", "product_id"], True),
+    "category_revenue_mart": MartLayout(
         [("category", "string"), ("category_revenue", "decimal(18,2)"),
          ("category_total_quantity", "bigint"), ("products_count", "bigint")],
         ["category", "created_date"], True),
-    "product_ratings_mart": MartContract(
+    "product_ratings_mart": MartLayout(
         [("product_id", "int"), ("name", "string"), ("category", "string"),
          ("rating", "decimal(5,3)"), ("reviews", "bigint")], ["category", "rating"], True),
-    "customer_sales_mart": MartContract(_CUSTOMER, ["country", "customer_id", "created_date"]),
-    "top_10_customers": MartContract(_CUSTOMER, ["total_spent", "created_date"]),
-    "customer_country_distribution": MartContract(
+    "customer_sales_mart": MartLayout(_CUSTOMER, ["country", "customer_id", "created_date"]),
+    "top_10_customers": MartLayout(_CUSTOMER, ["total_spent", "created_date"]),
+    "customer_country_distribution": MartLayout(
         [("country", "string"), ("customer_count", "bigint"),
          ("total_spent_by_country", "decimal(18,2)")], ["country", "created_date"]),
-    "monthly_trends_mart": MartContract(
+    "monthly_trends_mart": MartLayout(
         [("year", "int"), ("month", "int"), ("year_month", "string"),
          ("monthly_revenue", "decimal(18,2)"), ("monthly_orders", "bigint"),
          ("avg_order_size_monthly", "decimal(18,2)")], ["year_month", "year", "month"], True),
-    "yearly_trends_mart": MartContract(
+    "yearly_trends_mart": MartLayout(
         [("year", "int"), ("yearly_revenue", "decimal(18,2)"), ("yearly_orders", "bigint"),
          ("avg_order_size_yearly", "decimal(18,2)")], ["year", "created_date"], True),
-    "monthly_comparison_mart": MartContract(
+    "monthly_comparison_mart": MartLayout(
         [("month", "int"), ("avg_monthly_revenue", "decimal(18,2)"),
          ("avg_monthly_orders", "decimal(18,2)")], ["month", "created_date"], True),
-    "store_sales_mart": MartContract(_STORE, ["country", "city", "created_date"]),
-    "top_5_stores": MartContract(_STORE, ["total_revenue", "created_date"]),
-    "store_geo_distribution": MartContract(
+    "store_sales_mart": MartLayout(_STORE, ["country", "city", "created_date"]),
+    "top_5_stores": MartLayout(_STORE, ["total_revenue", "created_date"]),
+    "store_geo_distribution": MartLayout(
         [("country", "string"), ("city", "string"),
          ("total_revenue_by_location", "decimal(18,2)"), ("store_count", "bigint"),
          ("total_orders_by_location", "bigint"), ("avg_order_value_by_location", "decimal(18,6)")],
         ["country", "city", "created_date"]),
-    "supplier_sales_mart": MartContract(_SUPPLIER, ["country", "supplier_id", "created_date"]),
-    "top_5_suppliers": MartContract(_SUPPLIER, ["total_revenue", "created_date"]),
-    "supplier_country_distribution": MartContract(
+    "supplier_sales_mart": MartLayout(_SUPPLIER, ["country", "supplier_id", "created_date"]),
+    "top_5_suppliers": MartLayout(_SUPPLIER, ["total_revenue", "created_date"]),
+    "supplier_country_distribution": MartLayout(
         [("country", "string"), ("total_revenue_by_country", "decimal(18,2)"),
          ("supplier_count", "bigint"), ("total_sales_by_country", "bigint"),
          ("avg_product_price_by_country", "decimal(18,10)")], ["country", "created_date"]),
-    "product_quality_mart": MartContract(_QUALITY, ["category", "rating", "created_date"]),
-    "highest_rated_products": MartContract(_QUALITY, ["rating", "created_date"]),
-    "lowest_rated_products": MartContract(_QUALITY, ["rating", "created_date"]),
-    "most_reviewed_products": MartContract(_QUALITY, ["reviews", "created_date"]),
-    "correlation_analysis_mart": MartContract(
+    "product_quality_mart": MartLayout(_QUALITY, ["category", "rating", "created_date"]),
+    "highest_rated_products": MartLayout(_QUALITY, ["rating", "created_date"]),
+    "lowest_rated_products": MartLayout(_QUALITY, ["rating", "created_date"]),
+    "most_reviewed_products": MartLayout(_QUALITY, ["reviews", "created_date"]),
+    "correlation_analysis_mart": MartLayout(
         [("corr_rating_sales", "double"), ("corr_rating_revenue", "double"),
          ("corr_rating_reviews", "double")], ["analysis_date"], date_column="analysis_date"),
 }
@@ -106,18 +106,18 @@ def _cast(name: str, target: str):
 
 def snapshot(df: DataFrame, mart: str, as_of: dt.date) -> DataFrame:
     """The mart cast to its declared types, stamped with the load date (and month)."""
-    contract = MART_CONTRACTS[mart]
-    out = df.select(*[_cast(n, t) for n, t in contract.columns],
-                    F.lit(as_of).cast("date").alias(contract.date_column))
-    if contract.monthly:
-        d = F.col(contract.date_column)
+    layout = MART_LAYOUTS[mart]
+    out = df.select(*[_cast(n, t) for n, t in layout.columns],
+                    F.lit(as_of).cast("date").alias(layout.date_column))
+    if layout.monthly:
+        d = F.col(layout.date_column)
         out = out.withColumn(LOAD_MONTH, F.year(d) * 100 + F.month(d))
     return out
 
 
 def snapshot_partitions(mart: str) -> list[str]:
-    contract = MART_CONTRACTS[mart]
-    return ([LOAD_MONTH] if contract.monthly else []) + [contract.date_column]
+    layout = MART_LAYOUTS[mart]
+    return ([LOAD_MONTH] if layout.monthly else []) + [layout.date_column]
 
 
 class FolderSink:
@@ -128,9 +128,9 @@ class FolderSink:
         self.root = root.rstrip("/")
 
     def write(self, df: DataFrame, mart: str, as_of: dt.date) -> None:
-        contract = MART_CONTRACTS[mart]
+        layout = MART_LAYOUTS[mart]
         parts = snapshot_partitions(mart)
-        sort = parts + [c for c in contract.sort_key if c not in parts]
+        sort = parts + [c for c in layout.sort_key if c not in parts]
         (snapshot(df, mart, as_of).sortWithinPartitions(*sort).write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(f"{self.root}/{mart}"))
