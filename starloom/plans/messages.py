@@ -107,3 +107,42 @@ WHERE NOT coalesce(CASE WHEN json_valid(value)
 """
 
 TOPIC_SOURCE_SQL = "SELECT msg_offset, value FROM petstore_messages"
+
+
+def coerce_lenient_sql() -> str:
+    """Reference SQL (DuckDB) for :func:`coerce_lenient` over the recorded topic."""
+    from starloom.schemas import MESSAGE_DATE_FIELDS, MESSAGE_DECIMAL_FIELDS
+    cols = []
+    for n in FEED_NAMES:
+        text = f"json_extract_string(value, '$.{n}')"
+        kind = f"json_type(value, '$.{n}')"
+        if n in MESSAGE_INT_FIELDS:
+            cols.append(
+                f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') "
+                f"THEN TRY_CAST(trunc(TRY_CAST({text} AS DECIMAL(38,18))) AS INTEGER) "
+                f"WHEN regexp_full_match({text}, '[+-]?[0-9]+') "
+                f"THEN TRY_CAST({text} AS INTEGER) END AS {n}")
+        elif n in MESSAGE_DECIMAL_FIELDS:
+            target = MESSAGE_DECIMAL_FIELDS[n]
+            scale = int(target.split(",")[1].rstrip(")"))
+            cols.append(f"TRY_CAST(round(TRY_CAST(trim({text}) AS DECIMAL(38,18)), {scale}) "
+                        f"AS {target.upper()}) AS {n}")
+        elif n in MESSAGE_DATE_FIELDS:
+            parts = f"regexp_extract({text}, '^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})$', " \
+                    f"['m', 'd', 'y'])"
+            cols.append(f"(SELECT CASE WHEN TRY_CAST(p.m AS INTEGER) BETWEEN 1 AND 12 "
+                        f"AND TRY_CAST(p.d AS INTEGER) BETWEEN 1 AND 31 "
+                        f"AND TRY_CAST(p.y AS INTEGER) >= 1 THEN least("
+                        f"make_date(CAST(p.y AS INTEGER), CAST(p.m AS INTEGER), 1) "
+                        f"+ (CAST(p.d AS INTEGER) - 1), "
+                        f"last_day(make_date(CAST(p.y AS INTEGER), CAST(p.m AS INTEGER), 1))) "
+                        f"END FROM (SELECT {parts} AS p) AS q(p)) AS {n}")
+        else:
+            cols.append(f"{text} AS {n}")
+    body = ",\n  ".join(cols)
+    return (f"SELECT msg_offset,\n  {body}\nFROM petstore_messages\n"
+            r"WHERE coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' "
+            r"AND regexp_matches(value, '\}\s*$') ELSE false END, false)")
+
+
+COERCE_LENIENT_SQL = coerce_lenient_sql()
