@@ -109,10 +109,19 @@ WHERE NOT coalesce(CASE WHEN json_valid(value)
 TOPIC_SOURCE_SQL = "SELECT msg_offset, value FROM petstore_messages"
 
 
-def coerce_lenient_sql() -> str:
-    """Reference SQL (DuckDB) for :func:`coerce_lenient` over the recorded topic."""
+_OBJECT_FILTER = (r"WHERE coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' "
+                  r"AND regexp_matches(value, '\}\s*$') ELSE false END, false)")
+
+
+def coerce_lenient_sql(with_text: bool = False) -> str:
+    """Reference SQL (DuckDB) for :func:`coerce_lenient` over the recorded topic.
+
+    With ``with_text`` each field's text is kept too, as ``text_<name>``.
+    """
     from starloom.schemas import MESSAGE_DATE_FIELDS, MESSAGE_DECIMAL_FIELDS
     cols = []
+    if with_text:
+        cols += [f"json_extract_string(value, '$.{n}') AS text_{n}" for n in FEED_NAMES]
     for n in FEED_NAMES:
         text = f"json_extract_string(value, '$.{n}')"
         kind = f"json_type(value, '$.{n}')"
@@ -140,9 +149,30 @@ def coerce_lenient_sql() -> str:
         else:
             cols.append(f"{text} AS {n}")
     body = ",\n  ".join(cols)
-    return (f"SELECT msg_offset,\n  {body}\nFROM petstore_messages\n"
-            r"WHERE coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' "
-            r"AND regexp_matches(value, '\}\s*$') ELSE false END, false)")
+    return f"SELECT msg_offset,\n  {body}\nFROM petstore_messages\n{_OBJECT_FILTER}"
+
+
+def coerce_strict_sql() -> str:
+    """Reference SQL (DuckDB) for the accepted rows of :func:`coerce_strict`."""
+    from starloom.schemas import MESSAGE_DATE_FIELDS, MESSAGE_DECIMAL_FIELDS
+    conds = []
+    for n in FEED_NAMES:
+        if n in STRICT_OPTIONAL_FIELDS:
+            continue
+        conds.append(f"text_{n} IS NOT NULL")
+        if n in MESSAGE_INT_FIELDS or n in MESSAGE_DECIMAL_FIELDS or n in MESSAGE_DATE_FIELDS:
+            conds.append(f"{n} IS NOT NULL")
+    names = ", ".join(FEED_NAMES)
+    return (f"WITH typed AS ({coerce_lenient_sql(with_text=True)})\n"
+            f"SELECT msg_offset, {names} FROM typed WHERE " + "\n  AND ".join(conds))
+
+
+def parse_messages_sql() -> str:
+    """Reference SQL (DuckDB) for :func:`parse_messages`: every field as text."""
+    cols = ", ".join(f"json_extract_string(value, '$.{n}') AS {n}" for n in FEED_NAMES)
+    return f"SELECT msg_offset, {cols} FROM petstore_messages {_OBJECT_FILTER}"
 
 
 COERCE_LENIENT_SQL = coerce_lenient_sql()
+COERCE_STRICT_SQL = coerce_strict_sql()
+PARSE_MESSAGES_SQL = parse_messages_sql()
