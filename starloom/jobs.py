@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.materialize import materialize
+from starloom.operators.ids import unique_row_ids
 from starloom.plans import messages as MSG
 from starloom.plans import snowflake as S
 from starloom.sources import csv_export as CSV
@@ -75,11 +76,15 @@ def _stamp(df: DataFrame, loaded_at: dt.datetime | None) -> DataFrame:
 
 
 def load_snowflake(feed: DataFrame, warehouse: Warehouse, mode: str = "distinct",
-                   loaded_at: dt.datetime | None = None) -> DataFrame:
+                   loaded_at: dt.datetime | None = None,
+                   earlier_feed: DataFrame | None = None) -> DataFrame:
     """Normalise ``feed`` into the warehouse; returns rows written per table.
 
     The feed is cached once for all seven tables.  In ``insert`` mode keys
     already stored are skipped, so a second load keeps every id of the first.
+    ``earlier_feed`` holds staged rows of previous loads: a lookup that now
+    also matches a dimension row added by this load yields the missing facts,
+    appended here (facts already stored are never touched).
     """
     load = warehouse.next_load()
     staged = feed.persist()
@@ -100,7 +105,14 @@ def load_snowflake(feed: DataFrame, warehouse: Warehouse, mode: str = "distinct"
         if load > 1:
             top = warehouse.read("fact_sales").agg(F.max("sale_id")).first()[0] or 0
             start = F.lit(top)
-        facts = S.build_facts(staged, dims, start)
+        facts = S.build_facts(staged, dims, None)
+        if earlier_feed is not None and load > 1:
+            keys = ["arrival_seq", "customer_id", "seller_id", "product_id", "store_id",
+                    "supplier_id"]
+            stored = warehouse.read("fact_sales").select(*keys).distinct()
+            late = S.build_facts(earlier_feed, dims, None).join(stored, keys, "left_anti")
+            facts = facts.unionByName(late)
+        facts = facts.select(unique_row_ids(start).alias("sale_id"), "*")
         warehouse.append(_stamp(facts, loaded_at), "fact_sales", load)
     finally:
         staged.unpersist()
@@ -141,8 +153,10 @@ def incremental_reload(feed: DataFrame, warehouse: Warehouse,
     after run 2.
     """
     median = feed.agg(F.percentile_approx("arrival_seq", 0.5, 1_000_000)).first()[0]
-    load_snowflake(feed.where(F.col("arrival_seq") <= median), warehouse, "insert", loaded_at)
-    load_snowflake(feed.where(F.col("arrival_seq") > median), warehouse, "insert", loaded_at)
+    first = feed.where(F.col("arrival_seq") <= median)
+    load_snowflake(first, warehouse, "insert", loaded_at)
+    load_snowflake(feed.where(F.col("arrival_seq") > median), warehouse, "insert", loaded_at,
+                   earlier_feed=first)
     parts = []
     for table in SNOWFLAKE_TABLES:
         every = warehouse.read(table, keep_load=True)

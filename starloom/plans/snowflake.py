@@ -205,20 +205,22 @@ def _lookup_side(dim: DataFrame, spec: DimSpec) -> DataFrame:
 
 
 def build_facts(feed: DataFrame, dims: dict[str, DataFrame],
-                start_after: Column | int = 0) -> DataFrame:
+                start_after: Column | int | None = 0) -> DataFrame:
     """One fact per feed row and combination of matching dimension rows.
 
     ``dims`` maps dimension table names to their rows (id plus attributes).
     The feed is narrowed to the lookup and measure columns before the first
-    join, so each shuffle carries a few columns, not all fifty.
+    join, so each shuffle carries a few columns, not all fifty.  With
+    ``start_after`` None no ``sale_id`` is added.
     """
     needed = sorted({spec.feed_name(n) for spec in FACT_DIMS for n in spec.lookup})
     facts = feed.select("arrival_seq", *needed, "sale_date", "sale_quantity", "sale_total_price")
     for spec in FACT_DIMS:
         keys = [spec.feed_name(n) for n in spec.lookup]
         facts = facts.join(_lookup_side(dims[spec.table], spec), keys, "inner")
+    ids = [] if start_after is None else [unique_row_ids(start_after).alias("sale_id")]
     return facts.select(
-        unique_row_ids(start_after).alias("sale_id"),
+        *ids,
         "arrival_seq", "customer_id", "seller_id", "product_id", "store_id", "supplier_id",
         "sale_date",
         F.col("sale_quantity").alias("quantity"),

@@ -96,7 +96,7 @@ def test_incremental_reload_keeps_ids(spark, sf0001):
     assert all(r.ids_changed == 0 for r in report.values())
     single = J.Warehouse(spark, new_work_dir(spark, "single"))
     J.load_snowflake(feed, single, "insert", dt.datetime(2025, 1, 15))
-    for table in J.SNOWFLAKE_TABLES[:-1]:
+    for table in J.SNOWFLAKE_TABLES:
         assert report[table].row_count == single.read(table).count(), table
     stamped = warehouse.read("dim_customers").select("created_at").distinct().collect()
     assert [r.created_at for r in stamped] == [dt.datetime(2025, 1, 15)]
