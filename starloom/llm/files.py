@@ -19,7 +19,7 @@ def create(folder: str, suffix: str):
     address = f"{folder.rstrip('/')}/{uuid.uuid4().hex}{suffix}"
     store, path = fs.FileSystem.from_uri(address)
     store.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    return address, store.open_output_stream(path)
+    return address, store.open_output_stream(path, compression=None)
 
 
 def open_input(address: str):

@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import packing, quality_rules, token_files
+from starloom.llm import fingerprint, line_dedup, packing, quality_rules, secrets, source_mix, token_files, warc
 from starloom.llm.tokens import default_tokenizer
 from starloom.sources.tables import read_table
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back and return what the records say."""
+    records = warc.read_archives(warc.write_archives(read_table(spark, folder, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and an edited form of it, and say how alike they are."""
+    return fingerprint.fingerprint_edits(read_table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     judged = quality_rules.judge_quality(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -25,3 +36,24 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of at most 1,024 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that a large share of their source's documents repeat."""
+    cleaned = line_dedup.drop_boilerplate(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return cleaned.select("row.doc_id", "row.source", F.col("cleaned").alias("text"), "dropped")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, with how many look live and how many are copied examples."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(F.col("repository").alias("doc_id"), count("assign"), count("access"), count("hex"), F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
+                        secrets.span_list(F.col("spans")).alias("spans"), F.size(F.filter("spans", lambda s: s["live"])).alias("n_live"),
+                        F.size(F.filter("spans", lambda s: ~s["live"])).alias("n_copied"))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much a mix of all sources to target weights takes from every document, in words."""
+    return source_mix.taken_by_document(read_table(spark, folder, "documents"), source_mix.word_count(F.col("text")))
