@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import fingerprint, line_dedup, packing, quality_rules, secrets, source_mix, token_files, warc
+from starloom.llm import fingerprint, grade_model, jaccard_join, line_dedup, packing, quality_rules, secrets, source_mix, token_files, warc
 from starloom.llm.tokens import default_tokenizer
 from starloom.sources.tables import read_table
 
@@ -57,3 +57,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much a mix of all sources to target weights takes from every document, in words."""
     return source_mix.taken_by_document(read_table(spark, folder, "documents"), source_mix.word_count(F.col("text")))
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade all documents: 0 junk, 1 well written but toxic, 2 good; keep those that probably reach 2."""
+    documents, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
+    rating = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    model = grade_model.train(documents, labels.select("doc_id", rating.alias("grade")))
+    return grade_model.select_by_grade(documents, model, wanted=2).select("row.doc_id", "expected", "reaches", "kept")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles and its group of near duplicates."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
