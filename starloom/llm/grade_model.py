@@ -6,9 +6,9 @@ word weights; only the ordered thresholds differ.  So a few graded examples of e
 kind inform all weights, and one score gives the expected grade and the
 probability of reaching any grade.
 
-A document's features are its distinct case-folded words and the beginnings of
-words, which inflected and compound forms share, hashed into a table of fixed
-size.  The model is fitted on at most ``most_rows`` rated documents, drawn by
+A document's features are its distinct case-folded words, the beginnings of words,
+which inflected and compound forms share, and their last two bytes, which show
+strange punctuation; all are hashed into a table of fixed size.  The model is fitted on at most ``most_rows`` rated documents, drawn by
 hash, and then grades every document.
 
 Null texts are empty and get the score of the intercept; ratings that are null are
@@ -26,14 +26,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.words import FOLDED_BYTES, ODD, find_words, mix, text_slices
+from starloom.llm.words import FOLDED_BYTES, ODD, SPACES, find_words, mix, text_slices
 
 SLOTS = 1 << 18
 STEMS = (4, 5, 6)  # bytes
 
 
 def hashed_words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per run of rows, (slots, ends by row) of each text's distinct words and word beginnings."""
+    """Per run of rows, (slots, ends by row) of each text's distinct words, word beginnings and endings."""
     for _, data, offsets in text_slices(column):
         starts, rows, hashes = find_words(data, offsets, fold_case=True)
         owners, found = [rows], [hashes]
@@ -47,6 +47,11 @@ def hashed_words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             if k + 1 in STEMS:
                 owners.append(rows[at])
                 found.append(begun[at] + ODD[2100 + k])
+        last = np.searchsorted(np.flatnonzero(SPACES[data]), starts)  # where each word ends
+        breaks = np.append(np.flatnonzero(SPACES[data]), len(data))[last]
+        breaks = np.minimum(breaks, offsets[rows + 1])
+        owners.append(rows)
+        found.append(data[breaks - 1].astype(np.uint64) * ODD[2200] + data[np.maximum(breaks - 2, starts)].astype(np.uint64) * ODD[2201])
         keys = np.unique(np.concatenate(owners).astype(np.uint64) << np.uint64(18) | mix(np.concatenate(found)) >> np.uint64(46))
         yield (keys & np.uint64(SLOTS - 1)).astype(np.int32), np.searchsorted(keys, np.arange(1, len(offsets)).astype(np.uint64) << np.uint64(18))
 
@@ -66,60 +71,48 @@ class GradeModel:
         return np.diff(sums[np.concatenate([[0], ends])])
 
 
-def evidence(slots: np.ndarray, grades: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Per slot, the likelihood-ratio statistic of its documents' grades against all documents' grades."""
-    total = np.zeros(SLOTS)
-    holders = np.bincount(slots, minlength=SLOTS)
-    for k, n in enumerate(documents):
-        having = np.bincount(slots[grades == k], minlength=SLOTS)
-        for found, group in ((having, holders), (n - having, documents.sum() - holders)):
-            expected = group * (n / documents.sum())
-            total += 2 * found * np.log(np.maximum(found, 1e-9) / np.maximum(expected, 1e-9))
-    return total
+def fit_grades(slots: list[np.ndarray], grades: np.ndarray, steps: int = 300, pace: float = 0.5, caution: float = 3.0, candidates: int = 4000) -> GradeModel:
+    """Maximum likelihood by small steps, each along the word that explains most of what is still unexplained.
 
-
-def fit_grades(slots: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate: float = 0.02, decay: float = 3e-3, least_evidence: float = 100.0) -> GradeModel:
-    """Maximum likelihood by gradient steps over all given rows.
-
-    Only words whose documents are graded differently from the rest, beyond what
-    chance does among so many words, get a weight; others would fit noise.
-    ``decay`` shrinks weights that the data don't need.
+    There are far more words than rated documents.  Steps along single words leave
+    most weights at zero, where fitting all at once would memorise the documents.
+    Only the ``candidates`` that explain most by themselves can get a weight.
+    ``caution`` holds back words that occur in few of them.
     """
     lowest, highest = (int(grades.min()), int(grades.max())) if len(grades) else (0, 0)
     weights = np.zeros(SLOTS)
     if lowest == highest:
         return GradeModel(weights.astype(np.float32), np.zeros(0), lowest)
     flat, owner = np.concatenate(slots), np.repeat(np.arange(len(slots)), [len(s) for s in slots])
-    telling = evidence(flat, grades[owner] - lowest, np.bincount(grades - lowest)) > least_evidence
-    flat, owner = flat[telling[flat]], owner[telling[flat]]
-    names, flat = np.unique(flat, return_inverse=True)
-    level = np.arange(highest - lowest + 1)
     y, rows = grades - lowest, np.arange(len(grades))
-    share = np.clip([(y > k).mean() for k in level[:-1]], 1e-3, 1 - 1e-3)
-    # the first threshold, then the logarithms of the gaps to the next ones
-    cuts = np.log((1 - share) / share)
-    free = np.concatenate([[cuts[0]], np.log(np.maximum(np.diff(cuts), 1e-2)), np.zeros(len(names))])
-    n_cuts, mean, square = len(cuts), np.zeros_like(free), np.zeros_like(free)
-    for step in range(1, steps + 1):
-        gaps = np.exp(free[1:n_cuts])
-        cuts = free[0] + np.concatenate([[0.0], np.cumsum(gaps)])
-        scores = np.bincount(owner, free[n_cuts:][flat], len(y))
+    held = np.bincount(flat, minlength=SLOTS)
+    surprise = np.zeros(SLOTS)
+    for k in range(highest - lowest + 1):
+        surprise = np.maximum(surprise, (np.bincount(flat[y[owner] == k], minlength=SLOTS) - held * (y == k).mean()) ** 2 / ((held + caution) * (y == k).mean() + 1e-9))
+    telling = surprise >= np.partition(surprise, -candidates)[-candidates]
+    flat, owner = flat[telling[flat]], owner[telling[flat]]
+    by_slot = np.argsort(flat, kind="stable")
+    ends = np.searchsorted(flat[by_slot], np.arange(SLOTS + 1))
+    share = np.clip([(y > k).mean() for k in range(highest - lowest)], 1e-3, 1 - 1e-3)
+    cuts = np.maximum.accumulate(np.log((1 - share) / share))
+    scores = np.zeros(len(y))
+    for _ in range(steps):
         above = 1 / (1 + np.exp(np.clip(cuts - scores[:, None], -40, 40)))
         edge = np.column_stack([np.ones(len(y)), above, np.zeros(len(y))])
         slope = edge * (1 - edge)
+        low, high = slope[rows, y], slope[rows, y + 1]
         chance = np.maximum(edge[rows, y] - edge[rows, y + 1], 1e-9)
-        by_score = (slope[rows, y] - slope[rows, y + 1]) / chance
-        by_cut = np.zeros((len(y), n_cuts + 2))
-        by_cut[rows, y] -= slope[rows, y] / chance
-        by_cut[rows, y + 1] += slope[rows, y + 1] / chance
-        by_cut = by_cut[:, 1:-1].sum(axis=0)
-        tail = np.cumsum(by_cut[::-1])[::-1]
-        gradient = -np.concatenate([[tail[0]], tail[1:] * gaps, np.bincount(flat, by_score[owner], len(names))]) / len(y)
-        gradient[n_cuts:] += decay * free[n_cuts:]
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
-        free = free - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
-    weights[names] = free[n_cuts:]
-    return GradeModel(weights.astype(np.float32), free[0] + np.concatenate([[0.0], np.cumsum(np.exp(free[1:n_cuts]))]), lowest)
+        pull, bend = (low - high) / chance, low + high  # first and second derivative by the score
+        gain, stiff = np.bincount(flat, pull[owner], SLOTS), np.bincount(flat, bend[owner], SLOTS) + caution
+        best = int(np.argmax(gain * gain / stiff))
+        move = pace * gain[best] / stiff[best]
+        weights[best] += move
+        scores[owner[by_slot[ends[best]:ends[best + 1]]]] += move
+        for k in range(len(cuts)):
+            push = (high / chance)[y == k].sum() - (low / chance)[y == k + 1].sum()
+            cuts[k] += pace * push / (slope[:, k + 1].sum() + 1)
+        cuts = np.maximum.accumulate(cuts)
+    return GradeModel(weights.astype(np.float32), cuts, lowest)
 
 
 def train(documents: DataFrame, ratings: DataFrame, most_rows: int = 10_000, doc_id: str = "doc_id", text: str = "text") -> GradeModel:

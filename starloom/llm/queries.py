@@ -60,9 +60,9 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Grade all documents: 0 junk, 1 well written but toxic, 2 good; keep those that probably reach 2."""
+    """Grade all documents by their good marks (well written, not toxic), 0 to 2; keep those that probably have both."""
     documents, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
-    rating = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    rating = F.col("quality") + 1 - F.col("toxic")
     model = grade_model.train(documents, labels.select("doc_id", rating.alias("grade")))
     return grade_model.select_by_grade(documents, model, wanted=2).select("row.doc_id", "expected", "reaches", "kept")
 
