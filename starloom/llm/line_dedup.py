@@ -20,7 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.materialize import materialize
+
 TRIM = "\t\n\x0b\f\r "
+BROADCAST_LINES = 500_000  # eight bytes each
+SITE_PARTS = 64
 
 
 def _trimmed(line: Column) -> Column:
@@ -42,9 +46,15 @@ def boilerplate_lines(pages: DataFrame, text: Column, site: Column, ratio: float
 def drop_boilerplate(pages: DataFrame, text: str = "text", site: str = "source", ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
     """The pages as struct ``row``, the text ``cleaned``, and ``dropped``, how many lines went."""
     own, at = F.col(f"`{text}`"), F.col(f"`{site}`")
-    found = boilerplate_lines(pages, own, at, ratio, least_pages)
+    found = materialize(boilerplate_lines(pages, own, at, ratio, least_pages), "boilerplate")
     rows = pages.select(F.struct("*").alias("row"), at.alias("of_site"), own.alias("text"))
-    marked = rows.join(found, rows["of_site"].eqNullSafe(found["site"]), "left")
+    lines = found.agg(F.sum(F.size("lines") + 10)).first()[0] or 0
+    if lines <= BROADCAST_LINES:
+        marked = rows.join(F.broadcast(found), rows["of_site"].eqNullSafe(found["site"]), "left")  # texts stay where they are
+    else:  # every site's pages are dealt to several tasks, each with a copy of the site's lines
+        rows = rows.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(SITE_PARTS)))
+        copies = found.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))))
+        marked = rows.join(copies, rows["of_site"].eqNullSafe(copies["site"]) & (F.coalesce("part", F.lit(0)) == F.col("copy")), "left")
     blank = F.xxhash64(F.lit(""))
     keep = lambda line: (F.xxhash64(_trimmed(line)) == blank) | ~F.array_contains("lines", F.xxhash64(_trimmed(line)))
     kept = F.filter(F.split("text", "\n", -1), keep)
