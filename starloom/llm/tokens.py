@@ -39,7 +39,7 @@ def default_tokenizer() -> str:
 class TextEncoder:
     """Encodes Arrow string columns; keeps at most ``memory`` distinct pieces."""
 
-    def __init__(self, path: str, memory: int = 3_000_000):
+    def __init__(self, path: str, memory: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.memory = memory
         config = json.loads(self.tokenizer.to_str())

@@ -50,6 +50,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+    pa.default_memory_pool().release_unused()  # workers live on between tasks and share their executor's memory
 
 
 def hash_pieces(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
