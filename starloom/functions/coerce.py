@@ -26,11 +26,14 @@ _PART = "__sl_date_"
 def is_json_object(value: str = "value") -> Column:
     """True when the text is exactly one JSON object (not an array, scalar or null).
 
-    ``json_object_keys`` is NULL for anything but a valid JSON object; the
-    closing '}' at the end also rejects an object followed by trailing text.
+    ``json_object_keys`` is NULL for anything but text that begins with a valid JSON
+    object.  Inside brackets the text must also be an array of one element, which
+    rules out a second object, trailing text and single quotes.
     """
+    alone = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), "array<string>",
+                        {"allowSingleQuotes": "false"})
     return (F.expr(f"json_object_keys(`{value}`)").isNotNull()
-            & F.col(value).rlike(r"\}\s*$"))
+            & F.col(value).rlike(r"\}\s*$") & (F.coalesce(F.size(alone), F.lit(0)) == 1))
 
 
 def fields_as_text(value: str = "value", names: list[str] | None = None) -> Column:

@@ -56,14 +56,25 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
 
-    def read(self, table: str, keep_load: bool = False) -> DataFrame:
+    def last_load(self) -> int:
+        """The newest complete load, 0 if there is none.
+
+        A load writes its facts last, so it is complete once those are committed.
+        """
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path("fact_sales"))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, f"{LOAD}=*/_SUCCESS")) or []
+        return max((int(f.getPath().getParent().getName().split("=", 1)[1]) for f in done), default=0)
+
+    def read(self, table: str, keep_load: bool = False, upto: int | None = None) -> DataFrame:
+        """Rows of all complete loads, or of the loads up to ``upto``."""
         df = self.spark.read.parquet(self.path(table))
+        df = df.where(F.col(LOAD) <= (self.last_load() if upto is None else upto))
         return df if keep_load else df.drop(LOAD)
 
     def next_load(self) -> int:
-        if not self.exists("fact_sales"):
-            return 1
-        return self.read("fact_sales", keep_load=True).agg(F.max(LOAD)).first()[0] + 1
+        return self.last_load() + 1
 
     def append(self, df: DataFrame, table: str, load: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/{LOAD}={load}")
@@ -89,7 +100,8 @@ def load_snowflake(feed: DataFrame, warehouse: Warehouse, mode: str = "distinct"
     load = warehouse.next_load()
     staged = feed.persist()
     try:
-        existing = {t: warehouse.read(t).drop("created_at")
+        # what a load that broke off has left under this number doesn't count
+        existing = {t: warehouse.read(t, upto=load - 1).drop("created_at")
                     for t in SNOWFLAKE_TABLES[:-1] if warehouse.exists(t)} if load > 1 else {}
         specs = (S.CUSTOMERS, S.SELLERS, S.PRODUCTS, S.STORES, S.SUPPLIERS)
         run_concurrently([
@@ -97,19 +109,19 @@ def load_snowflake(feed: DataFrame, warehouse: Warehouse, mode: str = "distinct"
                 _stamp(S.build_dimension(staged, spec, mode, existing.get(spec.table)),
                        loaded_at), spec.table, load)
             for spec in specs])
-        dims = {spec.table: warehouse.read(spec.table).drop("created_at")
+        dims = {spec.table: warehouse.read(spec.table, upto=load).drop("created_at")
                 for spec in (S.CUSTOMERS, S.SELLERS, S.PRODUCTS, S.STORES, S.SUPPLIERS)}
         pets = S.build_pets(staged, dims["dim_customers"], mode, existing.get("dim_pets"))
         warehouse.append(_stamp(pets, loaded_at), "dim_pets", load)
         start = F.lit(0)
         if load > 1:
-            top = warehouse.read("fact_sales").agg(F.max("sale_id")).first()[0] or 0
+            top = warehouse.read("fact_sales", upto=load - 1).agg(F.max("sale_id")).first()[0] or 0
             start = F.lit(top)
         facts = S.build_facts(staged, dims, None)
         if earlier_feed is not None and load > 1:
             keys = ["arrival_seq", "customer_id", "seller_id", "product_id", "store_id",
                     "supplier_id"]
-            stored = warehouse.read("fact_sales").select(*keys).distinct()
+            stored = warehouse.read("fact_sales", upto=load - 1).select(*keys).distinct()
             late = S.build_facts(earlier_feed, dims, None).join(stored, keys, "left_anti")
             facts = facts.unionByName(late)
         facts = facts.select(unique_row_ids(start).alias("sale_id"), "*")

@@ -172,7 +172,8 @@ def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return MSG.message_rejects(_messages(spark, folder))
+    """Write the messages that are not JSON objects to a quarantine table and return it."""
+    return materialize(MSG.message_rejects(_messages(spark, folder)), "quarantine")
 
 
 def coerce_lenient(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +182,9 @@ def coerce_lenient(spark: SparkSession, folder: str) -> DataFrame:
 
 def coerce_strict(spark: SparkSession, folder: str) -> DataFrame:
     records = MSG.parse_messages(_messages(spark, folder), with_kinds=True)
-    return MSG.coerce_strict(records)[0]
+    accepted, rejected = MSG.coerce_strict(records)
+    materialize(rejected, "strict-rejects")  # with the names of the offending fields
+    return accepted
 
 
 # ------------------------------------------------------------------- star

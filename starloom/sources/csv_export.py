@@ -22,8 +22,6 @@ from starloom.schemas import FEED_NAMES, feed_schema
 NULL_MARKER = "\u0000"
 TYPED_PATTERN = "MOCK_DATA*.csv"
 SCAN_PATTERNS = ("*MOCK_DATA*.csv", "*mock_data*.csv")
-# Widest row the text scan keeps; wider rows keep their first fields.
-MAX_FIELDS = 128
 
 
 def file_name_col():
@@ -74,6 +72,23 @@ def read_typed_exports(spark: SparkSession, folder: str, pattern: str = TYPED_PA
             .withColumnRenamed("file_seq", "arrival_seq").drop("row_number"))
 
 
+def _filled(cells: str):
+    """How many cells there are up to the last one that holds something."""
+    return F.array_max(F.transform(cells, lambda c, i: F.when(c.isNotNull(), i + 1).otherwise(0)))
+
+
+def widest_header(spark: SparkSession, folder: str, patterns: tuple[str, ...]) -> int:
+    """The most cells that a matching file's first line can have."""
+    widths = []
+    for pattern in patterns:
+        lines = spark.read.option("pathGlobFilter", pattern).text(folder)
+        first = lines.select("_metadata.file_path", F.monotonically_increasing_id().alias("pos"),
+                             F.size(F.split("value", ",")).alias("width"))
+        widths.append(first.groupBy("file_path").agg(F.min_by("width", "pos").alias("width"))
+                      .agg(F.max("width")).first()[0] or 0)
+    return max(widths)
+
+
 def read_export_rows(spark: SparkSession, folder: str,
                      patterns: tuple[str, ...] = SCAN_PATTERNS) -> DataFrame:
     """Data rows of the files matching any pattern, with their file's header.
@@ -81,9 +96,11 @@ def read_export_rows(spark: SparkSession, folder: str,
     A file matching two patterns is read once per pattern (``copy`` tells the
     reads apart).  Columns: file_name, copy, row_number, file_seq, header
     (array of names) and fields (array of texts aligned with header; NULL for
-    an unquoted empty field).
+    an unquoted empty field).  An empty header cell keeps its place under the
+    name "".  A row with more fields than its header fails the read.
     """
-    schema = ", ".join(f"_c{i} string" for i in range(MAX_FIELDS))
+    width = widest_header(spark, folder, patterns) + 1  # one more, to notice longer rows
+    schema = ", ".join(f"_c{i} string" for i in range(width))
     reads = []
     for copy, pattern in enumerate(patterns):
         raw = _reader(spark, pattern).schema(schema).option("header", False) \
@@ -91,15 +108,19 @@ def read_export_rows(spark: SparkSession, folder: str,
         reads.append(raw.select(file_name_col().alias("file_name"),
                                 F.lit(copy).alias("copy"),
                                 F.monotonically_increasing_id().alias("__pos"),
-                                F.array(*[f"_c{i}" for i in range(MAX_FIELDS)]).alias("__all")))
+                                F.array(*[f"_c{i}" for i in range(width)]).alias("__all")))
     rows = reduce(DataFrame.unionByName, reads)
     rows = with_file_positions(rows, ["file_name", "copy"])
     header = (rows.where(F.col("row_number") == 1)
-              .select("file_name", "copy", F.array_compact("__all").alias("header")))
+              .select("file_name", "copy", F.transform(F.slice("__all", F.lit(1), _filled("__all")),
+                                                       lambda c: F.coalesce(c, F.lit(""))).alias("header")))
     data = rows.where(F.col("row_number") > 1).join(header, ["file_name", "copy"])
     return data.select(
         "file_name", "copy", (F.col("row_number") - 1).alias("row_number"),
-        "file_seq", "header", F.slice("__all", 1, F.size("header")).alias("fields"))
+        "file_seq", "header",
+        F.when(_filled("__all") > F.size("header"),
+               F.raise_error(F.concat(F.lit("more fields than header cells in "), "file_name")).cast("array<string>"))
+        .otherwise(F.slice("__all", F.lit(1), F.size("header"))).alias("fields"))
 
 
 def scan_by_header(rows: DataFrame, names: list[str] | None = None) -> DataFrame:

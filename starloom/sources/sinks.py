@@ -97,11 +97,15 @@ LOAD_MONTH = "load_month"
 
 
 def _cast(name: str, target: str):
+    """The column in its declared type; a value that doesn't fit fails the write."""
     col = F.col(name)
     if target.startswith("decimal"):
         scale = int(target.split(",")[1].rstrip(")"))
-        return F.round(col.cast("decimal(38,12)"), scale).try_cast(target).alias(name)
-    return col.try_cast(target).alias(name)
+        value = F.round(col.try_cast("decimal(38,12)"), scale).try_cast(target)
+    else:
+        value = col.try_cast(target)
+    misfit = F.raise_error(F.concat(F.lit(f"{name} does not fit {target}: "), col.cast("string")))
+    return F.when(col.isNotNull() & value.isNull(), misfit.cast(target)).otherwise(value).alias(name)
 
 
 def snapshot(df: DataFrame, mart: str, as_of: dt.date) -> DataFrame:
@@ -201,7 +205,7 @@ def publish_fanout(spark: SparkSession, marts: dict[str, DataFrame], sinks: list
                     statuses.append((mart, sink.name, "ok", rows, None))
                 except Exception as exc:
                     statuses.append((mart, sink.name, "failed", None,
-                                     f"{type(exc).__name__}: {exc}"[:2000]))
+                                     f"{type(exc).__name__}: {exc}"))
         finally:
             cached.unpersist()
         return statuses

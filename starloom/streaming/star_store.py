@@ -113,7 +113,7 @@ class StarStore:
 
     @staticmethod
     def latest_per_id(history: DataFrame, dim: ST.StarDim) -> DataFrame:
-        """The row of each id from its latest batch (partial aggregation, no sort)."""
+        """The row of each id from its latest batch; partial aggregation reduces rows before they move."""
         latest = history.groupBy(dim.id_col).agg(
             F.max_by(F.struct(*dim.columns), F.col(BATCH)).alias("__row"))
         return latest.select(dim.id_col, *[F.col(f"__row.{c}").alias(c) for c in dim.columns])
@@ -126,7 +126,7 @@ class StarStore:
         """Write the starting tables once; an existing store is left as it is."""
         tasks = []
         for dim in ST.ALL_DIMS:
-            if path_exists(self.spark, self.batch_path(dim.table, INITIAL_BATCH)):
+            if path_exists(self.spark, f"{self.batch_path(dim.table, INITIAL_BATCH)}/_SUCCESS"):
                 continue
             start = initial.get(dim.table)
             rows = ST.conform(start, dim) if start is not None else \
