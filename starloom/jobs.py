@@ -161,19 +161,18 @@ def incremental_reload(feed: DataFrame, warehouse: Warehouse,
 
     The median comes from ``percentile_approx`` with a fine accuracy (exact
     below a million rows); the split point only decides which run a row is
-    loaded in.  ``ids_changed`` counts run-1 rows without an identical row
-    after run 2.
+    loaded in.  The tables are copied after run 1; ``ids_changed`` counts rows of
+    the copy without an identical row after run 2.
     """
     median = feed.agg(F.percentile_approx("arrival_seq", 0.5, 1_000_000)).first()[0]
     first = feed.where(F.col("arrival_seq") <= median)
     load_snowflake(first, warehouse, "insert", loaded_at)
+    before = {t: materialize(warehouse.read(t), f"{t}-after-first-load") for t in SNOWFLAKE_TABLES}
     load_snowflake(feed.where(F.col("arrival_seq") > median), warehouse, "insert", loaded_at,
                    earlier_feed=first)
     parts = []
     for table in SNOWFLAKE_TABLES:
-        every = warehouse.read(table, keep_load=True)
-        first = every.where(F.col(LOAD) == 1).drop(LOAD)
-        final = every.drop(LOAD)
+        first, final = before[table], warehouse.read(table)
         cond = reduce(lambda a, b: a & b, [first[c].eqNullSafe(final[c]) for c in first.columns])
         changed = first.join(final, cond, "left_anti")
         parts.append(final.select(F.lit(table).alias("table_name"), F.lit(1).alias("total"),
@@ -231,3 +230,13 @@ def publish_marts(spark: SparkSession, warehouse: Warehouse, sinks: list,
               .select(F.lit(m).alias("mart_name"), "row_count",
                       F.lit(m in published).alias("published")) for m in M.ALL_MARTS]
     return reduce(DataFrame.unionByName, counts), statuses
+
+
+def snapshot_months(feed: DataFrame, sink, dates: list[dt.date]) -> None:
+    """Load a growing part of the feed on each date, by arrival, and write that date's monthly sales mart."""
+    from starloom.plans import marts as M
+    low, high = feed.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
+    for k, date in enumerate(dates, 1):
+        arrived = feed.where(len(dates) * (F.col("arrival_seq") - (low or 0)) <= k * ((high or 0) - (low or 0)))
+        facts = S.build_facts(arrived, {spec.table: S.build_dimension(arrived, spec) for spec in S.FACT_DIMS})
+        sink.write(M.monthly_trends_mart(facts), "monthly_trends_mart", date)

@@ -90,6 +90,22 @@ def customer_country_distribution(customer_sales: DataFrame) -> DataFrame:
             .orderBy(F.col("total_spent_by_country").desc_nulls_last(), "country"))
 
 
+def pet_owner_sales_mart(dim_pets: DataFrame, dim_products: DataFrame, facts: DataFrame) -> DataFrame:
+    """Sales per kind of pet that the customer owns and product category.
+
+    A customer with several kinds of pets counts under each.  Facts are summed per
+    customer and category first, so only those sums are repeated per kind.
+    """
+    sold = (facts.join(dim_products.select("product_id", "category"), "product_id")
+            .groupBy("customer_id", "category")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue")))
+    owned = dim_pets.select("customer_id", "pet_type").distinct()
+    return sold.join(owned, "customer_id").groupBy("pet_type", "category").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+
+
 # -------------------------------------------------------------------- time
 def monthly_trends_mart(facts: DataFrame) -> DataFrame:
     dated = facts.where(F.col("sale_date").isNotNull())
@@ -417,3 +433,15 @@ SELECT covar_pop(x, s) / nullif(stddev_pop(x) * stddev_pop(s), 0) AS corr_rating
   covar_pop(x, n) / nullif(stddev_pop(x) * stddev_pop(n), 0) AS corr_rating_reviews
 FROM r
 """)
+
+PET_OWNER_SALES_MART_SQL = _with_snowflake(""",
+owned AS (
+  SELECT DISTINCT c.customer_id, f.customer_pet_type AS pet_type
+  FROM petstore_feed f JOIN dim_customers c ON f.customer_first_name = c.first_name
+    AND f.customer_last_name = c.last_name AND f.customer_email = c.email
+    AND f.customer_age = c.age AND f.customer_country = c.country)
+SELECT o.pet_type, p.category, count(DISTINCT f.customer_id), count(*), coalesce(sum(f.quantity), 0)::BIGINT,
+  coalesce(sum(f.total_price), 0)
+FROM facts f JOIN owned o USING (customer_id) JOIN dim_products p USING (product_id)
+GROUP BY o.pet_type, p.category
+""")

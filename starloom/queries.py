@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from starloom import jobs as J
 from starloom.operators import merge as MERGE
 from starloom.operators.materialize import materialize, spread
+from starloom.plans import audit as A
 from starloom.plans import marts as M
 from starloom.plans import messages as MSG
+from starloom.plans import people as PEOPLE
 from starloom.plans import profile as P
 from starloom.plans import snowflake as S
 from starloom.plans import star as ST
@@ -154,6 +156,30 @@ def mart_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return M.revenue_reconciliation(M.build_marts(dims, facts), facts)
 
 
+def pet_owner_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """What owners of each kind of pet buy, per product category."""
+    dims, facts = snowflake_tables(spark, folder)
+    return M.pet_owner_sales_mart(dims["dim_pets"], dims["dim_products"], facts)
+
+
+def feed_warehouse_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file, the revenue that the sales fact lost or counted more than once."""
+    return A.feed_reconciliation(read_feed(spark, folder), snowflake_tables(spark, folder)[1])
+
+
+# -------------------------------------------------------------- customers
+def customer_identity_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Write which person each customer row belongs to; return people with their purchases."""
+    members = materialize(PEOPLE.people_of_customers(dim_customers(spark, folder)), "customer-people")
+    return PEOPLE.people(read_feed(spark, folder), members)
+
+
+def customer_history_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each sale with the customer data valid at its arrival, and the table of versions."""
+    sales = materialize(PEOPLE.sales_with_versions(read_feed(spark, folder)), "sales-with-versions")
+    return materialize(PEOPLE.customer_versions(sales), "customer-versions")
+
+
 # --------------------------------------------------------------- messages
 
 
@@ -347,3 +373,14 @@ def mart_snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("created_date") == F.lit(DEFAULT_AS_OF))
             .select("year", "month", "year_month", "monthly_revenue", "monthly_orders",
                     "avg_order_size_monthly", "created_date"))
+
+
+SNAPSHOT_DATES = [dt.date(2024, 11, 15), dt.date(2024, 12, 15), dt.date(2025, 1, 15)]
+
+
+def mart_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the monthly sales mart on three load dates; compare the last two."""
+    sink = FolderSink("snapshots", new_work_dir(spark, "snapshots"))
+    J.snapshot_months(read_feed(spark, folder), sink, SNAPSHOT_DATES)
+    old, new = (sink.read_snapshot(spark, "monthly_trends_mart", day) for day in SNAPSHOT_DATES[-2:])
+    return A.compare_months(old, new)

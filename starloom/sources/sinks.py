@@ -142,6 +142,14 @@ class FolderSink:
     def read(self, spark: SparkSession, mart: str) -> DataFrame:
         return spark.read.parquet(f"{self.root}/{mart}")
 
+    def read_snapshot(self, spark: SparkSession, mart: str, as_of: dt.date) -> DataFrame:
+        """The mart as written on one load date; no other date's files are read."""
+        layout = MART_LAYOUTS[mart]
+        columns = [*layout.columns, (layout.date_column, "date")] + ([(LOAD_MONTH, "int")] if layout.monthly else [])
+        dated = spark.read.schema(", ".join(f"{n} {t}" for n, t in columns)).parquet(f"{self.root}/{mart}") \
+            .where(F.col(layout.date_column) == F.lit(as_of))
+        return dated.where(F.col(LOAD_MONTH) == as_of.year * 100 + as_of.month) if layout.monthly else dated
+
 
 class JdbcSink:
     """Appends marts over JDBC (for example to a columnar analytics database)."""
