@@ -21,7 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a large share of a source's documents repeat."""
+    """Drop the headers and footers of every source, and the lines that a large share of its documents repeat."""
     return line_dedup.without_boilerplate(docs)
 
 

@@ -39,7 +39,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that a large share of their source's documents repeat."""
+    """All documents without their source's headers and footers, and without lines that a large share of its documents repeat."""
     cleaned = line_dedup.drop_boilerplate(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
     return cleaned.select("row.doc_id", "row.source", F.col("cleaned").alias("text"), "dropped")
 

@@ -205,6 +205,21 @@ def test_boilerplate_lines_go_site_by_site(spark, monkeypatch):
     assert line_dedup.without_boilerplate(frame.limit(0)).count() == 0
 
 
+def test_rare_headers_go_and_short_sentences_stay(spark):
+    rows, want = [], {}
+    for site in "abc":
+        for i in range(300):
+            body = "\n".join([prose(len(rows), 9), "So." if i % 10 == 0 else prose(len(rows) + 5000, 3), prose(len(rows) + 9000, 9)])
+            if i < 12:  # copies of one page with a changed line in the middle
+                body = "\n".join(f"change {i}" if k == 6 else prose(k, 9) for k in range(13))
+            top = "News of the town and its people\nHome.\n" if i % 30 == 13 else ""
+            end = "\n\nAll rights are with the town" if i % 30 == 17 else ""
+            want[len(rows)] = body + ("\n" if end else "")
+            rows.append((len(rows), top + body + end, site))
+    got = line_dedup.without_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == want
+
+
 def test_secrets(spark):
     # invented credentials
     copied, own, access = "EXAMPLEexample12", "Zx9kQ2mN7pL4vB8c", "AKIA" + "Q7" * 8
