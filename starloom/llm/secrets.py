@@ -2,8 +2,9 @@
 
 Every candidate value is counted over the whole corpus: in how many repositories
 (here: documents) and with how many owners it occurs.  A key in a tutorial that
-everybody copies turns up with many owners; a key that one owner alone has is
-likely to work.
+everybody copies turns up with many owners, or in very many repositories of one; a
+key that few have is likely to work.  Documents with equal texts count as one
+repository of one owner: a leak stays a leak when its document is copied.
 
 Kinds of candidates:
 
@@ -61,25 +62,30 @@ def spans(text: Column, kind: str) -> Column:
 def ownership(found: DataFrame) -> DataFrame:
     """Per ``value``: ``repositories`` and ``owners`` that have it.
 
-    Expects ``value``, ``owner`` and ``repository``, which belongs to one owner.  Each
-    step counts what the one before has reduced, so a value that a third of all
-    repositories contain is counted in parts.
+    Expects ``value``, ``owner``, ``repository``, which belongs to one owner, and ``copy``,
+    equal for documents with equal texts; of those, one repository counts.  Documents
+    without a repository count by their texts.  Each step counts what the one before has
+    reduced, so a value that a third of all repositories contain is counted in parts.
     """
-    pairs = found.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
+    place = F.struct("owner", F.coalesce(F.col("repository").cast("string"), F.concat(F.lit("text "), "copy")).alias("repository"))
+    texts = found.groupBy("value", "copy").agg(F.min(place).alias("place"))
+    pairs = texts.select("value", "place.*").distinct()
     owners = pairs.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     return owners.groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
 
 
-def find_secrets(documents: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source", most_owners: int = 1) -> DataFrame:
+def find_secrets(documents: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source", most_owners: int = 5, most_repositories: int = 20) -> DataFrame:
     """A row per document: ``repository``, ``owner`` and ``spans``, each with its ``owners``, ``repositories`` and ``live``.
 
-    A value is live-looking if at most ``most_owners`` owners have it.
+    A value is live-looking if at most ``most_owners`` owners and ``most_repositories``
+    repositories have it.  Leaks spread to a few places with edited copies of their
+    documents; examples go far beyond that.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    rows = documents.select(F.col(f"`{repository}`").alias("repository"), F.col(f"`{owner}`").alias("owner"), F.concat(*(spans(body, k) for k in KINDS)).alias("found"))
+    rows = documents.select(F.col(f"`{repository}`").alias("repository"), F.col(f"`{owner}`").alias("owner"), F.xxhash64(body).alias("copy"), F.concat(*(spans(body, k) for k in KINDS)).alias("found"))
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "candidates")  # texts are searched once
-    each = rows.select("row", "repository", "owner", F.explode("found").alias("span")).withColumn("value", F.sha2("span.value", 256))
-    judged = each.join(ownership(each), "value").withColumn("live", F.col("owners") <= most_owners)
+    each = rows.select("row", "repository", "owner", "copy", F.explode("found").alias("span")).withColumn("value", F.sha2("span.value", 256))
+    judged = each.join(ownership(each), "value").withColumn("live", (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories))
     judged = judged.where((F.col("span.kind") != "random") | F.col("live"))
     placed = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("span.start", "span.rank", "span.kind", "span.end", "owners", "repositories", "live"))).alias("spans"))
     none = F.array().cast(placed.schema["spans"].dataType)

@@ -224,6 +224,7 @@ def test_secrets(spark):
     # invented credentials
     copied, own, access = "EXAMPLEexample12", "Zx9kQ2mN7pL4vB8c", "AKIA" + "Q7" * 8
     rows = [(1, f"é😀 password = '{own}' and {'ab12' * 8}", "x"), (2, f"API_KEY: {copied} token=short", "x"), (3, f"secret:{copied} {access}", "y"), (4, None, None), (5, "AKIASHORT", "y")]
+    rows += [(i, f"page {i} secret:{copied}", f"owner {i}") for i in range(6, 12)]  # many have the example
     got = {r.repository: r for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
     spans = lambda i: [(s.kind, rows[i - 1][1][s.start:s.end], s.live) for s in got[i].spans]
     assert spans(1) == [("assign", f"password = '{own}", True), ("hex", "ab12" * 8, True)]
@@ -231,6 +232,18 @@ def test_secrets(spark):
     assert ("access", access, True) in spans(3) and got[4].spans == [] and got[5].spans == []
 
 
+def test_secrets_are_examples_only_if_widely_copied(spark):
+    # invented credentials
+    leak, pasted, spread, nameless = "Zx9kQ2mN7pL4vB8cTr5w", "Hq3vW8nB5kX2mC7dLs9f", "Jd6tR4gY9pN3zK8bVm2c", "Fw7hS5jU2qM9xL4nBt6r"
+    rows = [(i, f"the same page with {leak}", f"s{i}") for i in range(30)] + [(30, f"an edited page with {leak}", "s1")]
+    rows += [(100 + i, f"page {i} with {pasted}", "hot") for i in range(30)] + [(200 + i, f"page {i} with {spread}", f"s{i}") for i in range(8)]
+    rows += [(None, f"page {i} with {nameless}", "hot") for i in range(30)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = [(r.repository, s.kind, s.live, s.owners, s.repositories) for r in secrets.find_secrets(documents).collect() for s in r.spans]
+    assert {f[0] for f in found} == set(range(31)) and {f[1:3] for f in found} == {("random", True)}
+    assert all(f[3] <= 2 and f[4] == 2 for f in found)
+
+
 def test_mix_reaches_targets(spark, documents, empty):
     assert source_mix.source_targets({"a": 10, "b": 1000, None: 0}) == {"a": 30.0, "b": 980.0, None: 0.0}
     rows = [(i, prose(i % 50, 20 + i % 90), f"s{i % 4}") for i in range(400)] + [(900, None, "s1"), (901, "a b", None)]
