@@ -244,6 +244,13 @@ def test_secrets_are_examples_only_if_widely_copied(spark):
     assert all(f[3] <= 2 and f[4] == 2 for f in found)
 
 
+def test_random_words_are_searched_to_their_end(spark):
+    # invented credentials, with the last kind of character late
+    keys = ["aB" * 30 + "7", "x7" * 30 + "B", "B7" * 30 + "a", "aB" * 30, "aB7" * 6]
+    found = secrets.find_secrets(spark.createDataFrame([(i, f"key {k} end", "s") for i, k in enumerate(keys)], "doc_id bigint, text string, source string"))
+    assert {r.repository: [(s.kind, s.start, s.end) for s in r.spans] for r in found.collect()} == {0: [("random", 4, 65)], 1: [("random", 4, 65)], 2: [("random", 4, 65)], 3: [], 4: []}
+
+
 def test_mix_reaches_targets(spark, documents, empty):
     assert source_mix.source_targets({"a": 10, "b": 1000, None: 0}) == {"a": 30.0, "b": 980.0, None: 0.0}
     rows = [(i, prose(i % 50, 20 + i % 90), f"s{i % 4}") for i in range(400)] + [(900, None, "s1"), (901, "a b", None)]
