@@ -296,11 +296,14 @@ def join_regions(members: DataFrame, size: int, percent: int) -> DataFrame:
     return spread.repartition("region", "first", "second").sortWithinPartitions("region", "first", "second", "id").mapInArrow(join, "a bigint, b bigint")
 
 
-def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-    own = documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    sketched = own.select("doc_id", F.xxhash64("text").alias("text_key"), sketch(F.col("text"), size).alias("s")).select("doc_id", "text_key", "s.*")
-    rows = materialize(sketched.withColumn("id", F.monotonically_increasing_id()), "sketches")
+def _classes(documents: DataFrame, percent: int, size: int, doc_id: str, text: str, row: str | None = None) -> DataFrame:
+    """Per document: ``id``, a number of its own, ``doc_id``, ``n`` (shingles) and ``class``, equal for linked documents.
+
+    ``row`` names a column with numbers that tell rows apart, if there is one; else rows are numbered.
+    """
+    own = documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"), *([F.col(f"`{row}`").alias("id")] if row else []))
+    sketched = own.select(*(c for c in own.columns if c != "text"), F.xxhash64("text").alias("text_key"), sketch(F.col("text"), size).alias("s")).select("*", "s.*").drop("s")
+    rows = materialize(sketched if row else sketched.withColumn("id", F.monotonically_increasing_id()), "sketches")
 
     # one row stands for all with the same set
     filled = rows.where("n > 0")
@@ -310,21 +313,34 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, doc_
     placed = place_in_cells(standing)
     regions = connected_components(region_ties(placed))
     members = standing.select("id", "doc_id", "text_key", "n").join(regions.select(F.col("node").alias("id"), F.col("root").alias("region")), "id")
-    texts = own.withColumn("text_key", F.xxhash64("text"))
-    joined = members.withColumnRenamed("doc_id", "of").join(texts, (F.col("of").eqNullSafe(F.col("doc_id"))) & (members["text_key"] == texts["text_key"])) \
-        .select("region", "id", "n", "text")
+    if row:
+        joined = members.join(own.select("id", "text"), "id").select("region", "id", "n", "text")
+    else:
+        texts = own.withColumn("text_key", F.xxhash64("text"))
+        joined = members.withColumnRenamed("doc_id", "of").join(texts, (F.col("of").eqNullSafe(F.col("doc_id"))) & (members["text_key"] == texts["text_key"])) \
+            .select("region", "id", "n", "text")
     classes = connected_components(join_regions(joined, size, percent))
 
     known = sets.join(classes.withColumnRenamed("node", "id"), "id", "left").select("set1", "set2", F.coalesce("root", "id").alias("class"))
-    classed = filled.select("doc_id", "n", "set1", "set2").join(known, ["set1", "set2"]).select("doc_id", "n", "class")
+    classed = filled.select("id", "doc_id", "n", "set1", "set2").join(known, ["set1", "set2"]).select("id", "doc_id", "n", "class")
+    return classed.unionByName(rows.where("n = 0").select("id", "doc_id", "n", F.col("id").alias("class")))
+
+
+def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
+    classed = _classes(documents, percent, size, doc_id, text)
     names = classed.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    linked = classed.join(names, "class").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-    return linked.unionByName(rows.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id")))
+    return classed.join(names, "class").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
 
 
 def keep_one_of_each(documents: DataFrame, percent: int = 80, size: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near duplicates: of linked ones, the one with the smallest id, once."""
-    found = near_duplicates(documents, percent, size, doc_id, text)
-    kept = found.where(F.col("component_id").isNull() | (F.col("doc_id") == F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = documents.select(F.struct("*").alias("document"), F.col(f"`{doc_id}`").cast("long").alias("id"))
-    return rows.join(kept, rows["id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["id"]).select("document.*")
+    """The documents without near duplicates: of linked ones, one with the smallest id.
+
+    Rows are told apart by numbers of their own, so documents without an id, or with the
+    id of another, stay unless their texts are near duplicates.
+    """
+    numbered = materialize(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
+    inner = numbered.select("row", F.col(f"document.`{doc_id}`").alias("doc_id"), F.col(f"document.`{text}`").alias("text"))
+    classed = _classes(inner, percent, size, "doc_id", "text", row="row")
+    kept = classed.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id")).alias("first")).select(F.col("first.id").alias("row"))
+    return numbered.join(kept, "row", "left_semi").select("document.*")

@@ -168,10 +168,18 @@ def test_near_duplicates_match_brute_force(documents, empty):
     assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in jaccard_join.near_duplicates(documents).collect())
     kept = jaccard_join.keep_one_of_each(documents)
     assert kept.columns == documents.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(x) for x in {w[2] for w in want})
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(names[r]) for r in set(root))  # one for every group
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_documents_without_an_id_of_their_own_are_kept(spark):
+    texts = [prose(i, 40) for i in range(12)]
+    rows = [(None if i < 6 else 7, t) for i, t in enumerate(texts)] + [(None, texts[0]), (3, texts[1] + " end"), (7, None), (7, None)]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = [(i, t) for i, t in rows[:12] if t != texts[1]] + rows[13:]
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in kept)
+
+
 def test_large_regions_are_joined_in_blocks(spark, monkeypatch):
     words = prose(8, 200).split()
     texts = [(i, " ".join([*words[:i * 2], "new", *words[i * 2 + 1:]])) for i in range(40)]  # copies with one word changed
