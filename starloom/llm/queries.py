@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import fingerprint, grade_model, jaccard_join, line_dedup, packing, quality_rules, secrets, source_mix, token_files, warc
+from starloom.llm import bbit_minhash, fingerprint, grade_model, jaccard_join, line_dedup, packing, quality_rules, secrets, source_mix, token_files, warc
 from starloom.llm.tokens import default_tokenizer
 from starloom.sources.tables import read_table
 
@@ -70,3 +70,8 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of shingles and its group of near duplicates."""
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of word pairs, its group of texts with mostly the same ones, and whether it is the group's first."""
+    return bbit_minhash.near_duplicates(read_table(spark, folder, "documents"))
