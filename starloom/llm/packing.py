@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.tokens import encoder
+from starloom.llm.tokens import encoder, free_memory
 from starloom.operators.materialize import materialize
 
 CHUNK = 200_000
@@ -133,6 +133,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, room: int, end_id: int =
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64())],
                                                  ["doc_id", "piece", "start", "length", "ids_crc32"])
                 row += len(sizes)
+        free_memory()
 
     return documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")) \
         .mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")

@@ -10,6 +10,7 @@ tokenizer.  Tokenizers of other kinds get whole texts.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 
@@ -113,3 +114,10 @@ def encoder(path: str) -> TextEncoder:
         _encoders.clear()
         _encoders[path] = TextEncoder(path)
     return _encoders[path]
+
+
+def free_memory() -> None:
+    """Give memory that is no longer used back to the system; workers live on after a task and share their executor's memory."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
