@@ -8,11 +8,15 @@ whose key holds a NULL can never be matched again, so it adds its own row.
 New rows get ids after the largest id in use; ids already handed out never
 change.  The per-key reduction is a ``max_by`` / ``min_by`` aggregation, which
 combines partially on the map side, so a hot key does not skew the shuffle.
+
+Where records can arrive out of order (a topic with several partitions), rows
+also store the order keys of their values, and a record changes only what is
+older than itself: see :func:`ordered_changes`.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -71,7 +75,10 @@ _TYPES = {
     "product_expiry_date": T.DateType(), "sale_date": T.DateType(),
     "sale_year": T.IntegerType(), "sale_month": T.IntegerType(), "sale_day": T.IntegerType(),
     "sale_quarter": T.IntegerType(),
+    "latest_order": T.ArrayType(T.LongType()), "first_order": T.ArrayType(T.LongType()),
 }
+# Order keys are arrays of numbers, compared from the left.
+ORDER, LATEST, FIRST = "message_order", "latest_order", "first_order"
 
 
 def dimension_schema(dim: StarDim) -> T.StructType:
@@ -128,6 +135,54 @@ def upsert_changes(existing: DataFrame, records: DataFrame, dim: StarDim, seq: s
     return updated.unionByName(added)
 
 
+def with_order(dim: StarDim) -> StarDim:
+    """The dimension with the order keys of its latest and its first-kept values."""
+    return dim if dim.table == DIM_TIME.table else replace(dim, columns=(*dim.columns, LATEST, FIRST))
+
+
+def ordered_changes(existing: DataFrame, records: DataFrame, dim: StarDim, seq: str,
+                    existing_max: DataFrame) -> DataFrame:
+    """The rows of an ordered ``dim`` that the records touch, whatever order they arrive in.
+
+    A stored value gives way only to one with a larger order key, and a
+    first-kept value only to one with a smaller key.  Rows known before the
+    stream have no order keys: their first-kept values stay, all others give way.
+    """
+    key = list(dim.key)
+    values = [c for c in dim.columns if c not in (*key, *dim.keep_first, LATEST, FIRST)]
+    found = records.where(_keyed(dim.key)).groupBy(*key).agg(
+        F.max_by(F.struct(*values), ORDER).alias("new"), F.max(ORDER).alias("new_latest"),
+        F.min_by(F.struct(F.lit(0), *dim.keep_first), ORDER).alias("start"), F.min(ORDER).alias("new_first"))
+    old = existing.where(_keyed(dim.key)).select(*key, F.struct(dim.id_col, *dim.columns).alias("old"))
+    merged = found.join(old, key, "left")
+    unknown = F.col("old").isNull()
+    later = unknown | F.col(f"old.{LATEST}").isNull() | (F.col("new_latest") > F.col(f"old.{LATEST}"))
+    earlier = unknown | (F.col("new_first") < F.col(f"old.{FIRST}"))
+    pick = lambda take, new, name: F.when(take, F.col(new)).otherwise(F.col(f"old.{name}")).alias(name)
+    shaped = merged.select(
+        F.col(f"old.{dim.id_col}").alias(dim.id_col), *key, *[pick(later, f"new.{c}", c) for c in values],
+        *[pick(earlier, f"start.{c}", c) for c in dim.keep_first],
+        pick(later, "new_latest", LATEST), pick(earlier, "new_first", FIRST))
+    loose = records.where(~_keyed(dim.key)).withColumns({LATEST: F.col(ORDER), FIRST: F.col(ORDER)})
+    fresh = shaped.where(F.col(dim.id_col).isNull()).select(*dim.columns, F.lit(None).cast("long").alias(seq))
+    added = with_dense_ids(fresh.unionByName(loose.select(*dim.columns, seq)), dim.id_col, [*key, seq], existing_max)
+    return shaped.where(F.col(dim.id_col).isNotNull()).select(*dim.output).unionByName(added.select(*dim.output))
+
+
+def one_row_per_key(known: DataFrame, dim: StarDim) -> DataFrame:
+    """Known rows of which none share a key: the smallest id stands for it; rows without a key stay."""
+    keyed = known.where(_keyed(dim.key))
+    first = keyed.groupBy(*dim.key).agg(F.min(dim.id_col).alias(dim.id_col)).select(dim.id_col)
+    return keyed.join(first, dim.id_col, "left_semi").unionByName(known.where(~_keyed(dim.key)))
+
+
+def facts_with_dimensions(facts: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Facts with all columns of the dimension rows that their ids name."""
+    for dim in ALL_DIMS:
+        facts = facts.join(tables[dim.table].select(*dim.output), dim.id_col)
+    return facts
+
+
 def time_rows(dates: DataFrame) -> DataFrame:
     """Calendar attributes of a ``sale_date`` column (NULL dates give NULL parts)."""
     d = F.col("sale_date")

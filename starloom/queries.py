@@ -28,7 +28,7 @@ from starloom.sources import topic as TOPIC
 from starloom.sources.sinks import FolderSink
 from starloom.sources.tables import read_feed, read_table
 from starloom.streaming.star_store import StarStore
-from starloom.streaming.star_stream import start_star_stream
+from starloom.streaming.star_stream import COMPACT_EVERY, start_star_stream
 
 
 # ------------------------------------------------------------- profiling
@@ -289,6 +289,25 @@ def stream_star_load(spark: SparkSession, folder: str) -> DataFrame:
     return StarStore(spark, root).counts()
 
 
+def _known_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All five dimensions as they stood before the stream, with one row per key."""
+    known = {ST.DIM_CUSTOMER: "known_customers", ST.DIM_SELLER: "known_sellers", ST.DIM_PRODUCT: "known_products",
+             ST.DIM_STORE: "known_stores", ST.DIM_TIME: "known_dates"}
+    return {dim.table: ST.one_row_per_key(read_table(spark, folder, name), dim) for dim, name in known.items()}
+
+
+def partitioned_topic_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream a topic of several partitions into the star, in one arrival order; return the described sales."""
+    root = new_work_dir(spark, "star-partitions")
+    store = StarStore(spark, root, seq="message_id", order=TOPIC.arrival_order(), compact_every=COMPACT_EVERY)
+    stream = TOPIC.folder_topic_stream(spark, folder, "petstore_topic.parquet", schema=TOPIC.PARTITIONED_SCHEMA)
+    start_star_stream(spark, stream, root, _known_star(spark, folder), store=store).awaitTermination()
+    return store.described_facts().select(
+        F.col("msg_offset").alias("message_id"), "sale_id", "seller_id", "store_id", "customer_email", "customer_age",
+        "seller_email", "seller_postal_code", "product_name", "product_brand", "product_quantity", "supplier_name",
+        "store_name", "store_location", "store_phone", "sale_date", "sale_quantity", "sale_total_price")
+
+
 def star_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the star from the staging feed in arrival order, as one batch."""
     root = new_work_dir(spark, "star-backfill")

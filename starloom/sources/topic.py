@@ -8,10 +8,12 @@ records, one JSON value per line, and a recorded topic is Parquet with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MESSAGE_SCHEMA = "msg_offset bigint, msg_timestamp timestamp, value string"
+PARTITIONED_SCHEMA = ("message_id bigint, topic_partition int, partition_offset bigint, "
+                      "append_time timestamp, value string")
 
 
 def publish_to_folder(messages: DataFrame, folder: str) -> None:
@@ -35,9 +37,10 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def folder_topic_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        schema: str = MESSAGE_SCHEMA) -> DataFrame:
     """A recorded topic folder as a stream, from its first file."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
@@ -45,6 +48,12 @@ def folder_topic_stream(spark: SparkSession, folder: str, file_pattern: str | No
     return reader.parquet(folder)
 
 
+def arrival_order() -> Column:
+    """One order over all partitions of a topic: by append time, then partition, offset and id."""
+    return F.array(F.unix_micros("append_time"), F.col("topic_partition").cast("long"),
+                   "partition_offset", "message_id")
+
+
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
                        group: str | None = None) -> DataFrame:
     """A Kafka topic from the earliest offset, values as UTF-8 text.

@@ -14,13 +14,18 @@ Batch N reads only batches before N and overwrites its own sub-folders, so
 re-running it after a failure (Structured Streaming replays the same offsets
 under the same batch id) rewrites identical rows: no fact is lost or doubled
 and no id moves.  Dimensions are written before facts within a batch.
+
+Every so many batches the dimensions are compacted: a snapshot of the current
+rows takes the place of all earlier sub-folders, which later batches neither
+list for reading nor open.  A snapshot counts once Spark has committed it
+whole, so a compaction that breaks off leaves the store as it was.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.materialize import spread
@@ -48,8 +53,18 @@ class StarStore:
     """The star's tables below ``root``, updated batch by batch."""
 
     def __init__(self, spark: SparkSession, root: str, seq: str = "msg_offset",
-                 sale_ids: str = "sequence", parallelism: int = 5):
+                 sale_ids: str = "sequence", parallelism: int = 5, order: Column | None = None,
+                 compact_every: int | None = None):
+        """``seq`` names the messages' unique number, which also orders them.
+
+        Messages that can arrive out of order need ``order``, an array of
+        numbers made from their columns; then any batches in any order give
+        the same tables.
+        """
         self.spark = spark
+        self.order = order
+        self.compact_every = compact_every
+        self.dims = ST.ALL_DIMS if order is None else tuple(map(ST.with_order, ST.ALL_DIMS))
         self.parallelism = parallelism
         self.root = root.rstrip("/")
         self.seq = seq
@@ -68,22 +83,25 @@ class StarStore:
     def snapshot_path(self, table: str, upto: int) -> str:
         return f"{self.root}/{SNAPSHOTS}/{table}/{UPTO}={upto}"
 
-    def latest_snapshot(self, table: str, before: int | None = None) -> int | None:
-        """The newest compaction point of ``table`` usable before batch ``before``."""
-        folder = f"{self.root}/{SNAPSHOTS}/{table}"
+    def numbered_folders(self, folder: str, prefix: str, complete: bool = False) -> list[int]:
+        """The numbers of the sub-folders ``prefix=<number>``, on request only of committed ones."""
         if not path_exists(self.spark, folder):
-            return None
+            return []
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(folder)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        points = []
+        found = []
         for status in fs.listStatus(hpath):
             name = status.getPath().getName()
-            if name.startswith(f"{UPTO}=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                points.append(int(name.split("=", 1)[1]))
-        usable = [p for p in points if before is None or p < before]
-        return max(usable) if usable else None
+            if name.startswith(f"{prefix}=") and (not complete or fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
+                found.append(int(name.split("=", 1)[1]))
+        return sorted(found)
+
+    def latest_snapshot(self, table: str, before: int | None = None) -> int | None:
+        """The newest compaction point of ``table`` usable before batch ``before``."""
+        points = self.numbered_folders(f"{self.root}/{SNAPSHOTS}/{table}", UPTO, complete=True)
+        return max((p for p in points if before is None or p < before), default=None)
 
     def history(self, table: str, before: int | None = None) -> DataFrame:
         """Rows of ``table`` from batches before ``before``.
@@ -91,14 +109,16 @@ class StarStore:
         After a compaction the latest snapshot stands for every batch up to
         its point, so only later batch folders are read.
         """
-        hist = self.spark.read.parquet(self.table_path(table))
-        if before is not None:
-            hist = hist.where(F.col(BATCH) < before)
         upto = self.latest_snapshot(table, before) if table not in APPEND_TABLES else None
-        if upto is None:
-            return hist
-        snap = self.spark.read.parquet(self.snapshot_path(table, upto))
-        return snap.unionByName(hist.where(F.col(BATCH) > upto))
+        batches = [n for n in self.numbered_folders(self.table_path(table), BATCH)
+                   if (before is None or n < before) and (upto is None or n > upto)]
+        parts = []
+        if upto is not None:
+            parts.append(self.spark.read.parquet(self.snapshot_path(table, upto)))
+        if batches or upto is None:
+            parts.append(self.spark.read.option("basePath", self.table_path(table))
+                         .parquet(*[self.batch_path(table, n) for n in batches]))
+        return reduce(DataFrame.unionByName, parts)
 
     def compact(self, upto: int) -> None:
         """Write each dimension's current rows as of batch ``upto`` as a snapshot.
@@ -107,9 +127,10 @@ class StarStore:
         folder, so a batch's cost stops growing with the stream's age.  Older
         folders are left in place for the retention policy of the storage.
         """
-        for dim in ST.ALL_DIMS:
-            current = self.current(dim, upto + 1).withColumn(BATCH, F.lit(upto))
-            current.write.mode("overwrite").parquet(self.snapshot_path(dim.table, upto))
+        run_concurrently([lambda dim=dim: self.current(dim, upto + 1).withColumn(BATCH, F.lit(upto))
+                          .write.mode("overwrite").parquet(self.snapshot_path(dim.table, upto))
+                          for dim in self.dims if self.latest_snapshot(dim.table, upto + 1) != upto],
+                         self.parallelism)
 
     @staticmethod
     def latest_per_id(history: DataFrame, dim: ST.StarDim) -> DataFrame:
@@ -125,12 +146,13 @@ class StarStore:
     def initialize(self, initial: dict[str, DataFrame]) -> None:
         """Write the starting tables once; an existing store is left as it is."""
         tasks = []
-        for dim in ST.ALL_DIMS:
+        for dim in self.dims:
             if path_exists(self.spark, f"{self.batch_path(dim.table, INITIAL_BATCH)}/_SUCCESS"):
                 continue
-            start = initial.get(dim.table)
-            rows = ST.conform(start, dim) if start is not None else \
-                ST.empty_dimension(self.spark, dim)
+            rows = ST.empty_dimension(self.spark, dim)
+            if (start := initial.get(dim.table)) is not None:
+                rows = ST.conform(start.withColumns({c: F.lit(None) for c in (ST.LATEST, ST.FIRST)
+                                                     if c in dim.columns}), dim)
             tasks.append(lambda rows=rows, dim=dim: self.write(rows, dim.table, INITIAL_BATCH))
         run_concurrently(tasks, self.parallelism)
 
@@ -144,6 +166,8 @@ class StarStore:
         top = hist.agg(F.max(dim.id_col).alias("max_id"))
         if dim is ST.DIM_TIME:
             changes = ST.time_changes(existing, typed, seq, top)
+        elif self.order is not None:
+            changes = ST.ordered_changes(existing, typed, dim, seq, top)
         else:
             changes = ST.upsert_changes(existing, typed, dim, seq, top)
         self.write(changes, dim.table, batch_id)
@@ -158,7 +182,7 @@ class StarStore:
         The five dimensions are independent, so their upserts run as
         concurrent jobs; facts start only after all of them are written.
         """
-        dims = list(ST.ALL_DIMS)
+        dims = self.dims
         lookups = dict(zip([d.table for d in dims], run_concurrently(
             [lambda d=d: self._upsert(d, typed, batch_id) for d in dims], self.parallelism)))
         facts = ST.resolve_facts(typed, lookups, self.seq, self.sale_ids)
@@ -168,21 +192,30 @@ class StarStore:
 
     def process_messages(self, messages: DataFrame, batch_id: int) -> None:
         """One micro-batch of raw topic messages: quarantine, type, upsert, append."""
+        keep = (self.seq,)
+        if self.order is not None:
+            messages, keep = messages.withColumn(ST.ORDER, self.order), (self.seq, ST.ORDER)
         messages = spread(messages)
-        self.write(MSG.message_rejects(messages), "rejects", batch_id)
-        self.write(MSG.coerce_lenient(MSG.parse_messages(messages, with_kinds=True)), "records",
-                   batch_id)
+        self.write(MSG.message_rejects(messages, keep[:1]), "rejects", batch_id)
+        self.write(MSG.coerce_lenient(MSG.parse_messages(messages, keep, with_kinds=True), keep),
+                   "records", batch_id)
         self.apply_records(self.spark.read.parquet(self.batch_path("records", batch_id)),
                            batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
 
     # ----------------------------------------------------------- reading
     def table(self, table: str) -> DataFrame:
         """The current content of a star table."""
-        for dim in ST.ALL_DIMS:
+        for dim in self.dims:
             if dim.table == table:
                 return self.current(dim)
         return self.history(table).drop(BATCH)
 
+    def described_facts(self) -> DataFrame:
+        """All facts with the current columns of the dimension rows that their ids name."""
+        return ST.facts_with_dimensions(self.table("fact_sales"), {d.table: self.table(d.table) for d in self.dims})
+
     def counts(self, tables: tuple[str, ...] = COUNTED_TABLES) -> DataFrame:
         parts = []
         for name in tables:

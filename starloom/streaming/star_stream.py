@@ -9,21 +9,37 @@ same id and rewrites the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.streaming.star_store import StarStore
 
 
+COMPACT_EVERY = 20  # batches; a batch then reads one snapshot and at most so many small folders
+
+
 def start_star_stream(spark: SparkSession, messages: DataFrame, root: str,
                       initial: dict[str, DataFrame] | None = None,
                       checkpoint: str | None = None, available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
-    """Start the star load over a streaming DataFrame of (msg_offset, value) messages."""
-    store = StarStore(spark, root)
+                      processing_time: str | None = None, store: StarStore | None = None,
+                      after_batch: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Start the star load over a streaming DataFrame of messages.
+
+    These have the columns ``msg_offset`` and ``value``, or those that a ``store`` of one's own
+    asks for.  ``after_batch`` is called with the number of every batch that the star has taken in,
+    and again when a batch is replayed.
+    """
+    store = store or StarStore(spark, root, compact_every=COMPACT_EVERY)
     store.initialize(initial or {})
-    writer = (messages.writeStream
-              .foreachBatch(lambda df, batch_id: store.process_messages(df, batch_id))
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        store.process_messages(batch, batch_id)
+        if after_batch:
+            after_batch(batch_id)
+
+    writer = (messages.writeStream.foreachBatch(take_in)
               .option("checkpointLocation", checkpoint or f"{store.root}/_checkpoint"))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
