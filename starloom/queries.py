@@ -27,6 +27,7 @@ from starloom.session import new_work_dir
 from starloom.sources import topic as TOPIC
 from starloom.sources.sinks import FolderSink
 from starloom.sources.tables import read_feed, read_table
+from starloom.streaming.category_report import CategoryReport
 from starloom.streaming.star_store import StarStore
 from starloom.streaming.star_stream import COMPACT_EVERY, start_star_stream
 
@@ -308,6 +309,16 @@ def partitioned_topic_star_load(spark: SparkSession, folder: str) -> DataFrame:
         "store_name", "store_location", "store_phone", "sale_date", "sale_quantity", "sale_total_price")
 
 
+def live_category_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into the star and keep a report per category and quarter current with every batch."""
+    store = StarStore(spark, new_work_dir(spark, "star-report"), compact_every=COMPACT_EVERY)
+    report = CategoryReport(store, COMPACT_EVERY)
+    known = {table: rows for table, rows in _known_star(spark, folder).items() if table not in ("dim_seller", "dim_store")}
+    start_star_stream(spark, TOPIC.folder_topic_stream(spark, folder, MESSAGES_FILE), store.root, known,
+                      store=store, after_batch=report.update).awaitTermination()
+    return report.current()
+
+
 def star_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the star from the staging feed in arrival order, as one batch."""
     root = new_work_dir(spark, "star-backfill")
