@@ -44,11 +44,15 @@ def stage_exports(spark: SparkSession, exports: str, staging: str) -> DataFrame:
 
 # -------------------------------------------------------------- warehouse
 class Warehouse:
-    """Snowflake tables below ``root``, one append-only partition per load."""
+    """Snowflake tables below ``root``, one append-only partition per load.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``last_table`` is the one that a load writes last; the load counts once it is committed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, last_table: str = "fact_sales"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.last_table = last_table
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -57,12 +61,9 @@ class Warehouse:
         return path_exists(self.spark, self.path(table))
 
     def last_load(self) -> int:
-        """The newest complete load, 0 if there is none.
-
-        A load writes its facts last, so it is complete once those are committed.
-        """
+        """The newest complete load, 0 if there is none."""
         jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(self.path("fact_sales"))
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(self.last_table))
         fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, f"{LOAD}=*/_SUCCESS")) or []
         return max((int(f.getPath().getParent().getName().split("=", 1)[1]) for f in done), default=0)

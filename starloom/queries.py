@@ -290,7 +290,7 @@ def stream_star_load(spark: SparkSession, folder: str) -> DataFrame:
     return StarStore(spark, root).counts()
 
 
-def _known_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def known_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All five dimensions as they stood before the stream, with one row per key."""
     known = {ST.DIM_CUSTOMER: "known_customers", ST.DIM_SELLER: "known_sellers", ST.DIM_PRODUCT: "known_products",
              ST.DIM_STORE: "known_stores", ST.DIM_TIME: "known_dates"}
@@ -302,7 +302,7 @@ def partitioned_topic_star_load(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "star-partitions")
     store = StarStore(spark, root, seq="message_id", order=TOPIC.arrival_order(), compact_every=COMPACT_EVERY)
     stream = TOPIC.folder_topic_stream(spark, folder, "petstore_topic.parquet", schema=TOPIC.PARTITIONED_SCHEMA)
-    start_star_stream(spark, stream, root, _known_star(spark, folder), store=store).awaitTermination()
+    start_star_stream(spark, stream, root, known_star(spark, folder), store=store).awaitTermination()
     return store.described_facts().select(
         F.col("msg_offset").alias("message_id"), "sale_id", "seller_id", "store_id", "customer_email", "customer_age",
         "seller_email", "seller_postal_code", "product_name", "product_brand", "product_quantity", "supplier_name",
@@ -313,7 +313,7 @@ def live_category_report(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic into the star and keep a report per category and quarter current with every batch."""
     store = StarStore(spark, new_work_dir(spark, "star-report"), compact_every=COMPACT_EVERY)
     report = CategoryReport(store, COMPACT_EVERY)
-    known = {table: rows for table, rows in _known_star(spark, folder).items() if table not in ("dim_seller", "dim_store")}
+    known = {table: rows for table, rows in known_star(spark, folder).items() if table not in ("dim_seller", "dim_store")}
     start_star_stream(spark, TOPIC.folder_topic_stream(spark, folder, MESSAGES_FILE), store.root, known,
                       store=store, after_batch=report.update).awaitTermination()
     return report.current()

@@ -53,17 +53,19 @@ def with_file_positions(rows: DataFrame, group: list[str], pos: str = "__pos") -
 
 
 def read_typed_exports(spark: SparkSession, folder: str, pattern: str = TYPED_PATTERN,
-                       with_arrival: bool = False) -> DataFrame:
+                       with_arrival: bool = False, names: list[str] | None = None) -> DataFrame:
     """Files named like ``pattern`` as the typed 50-column staging table, by position.
 
     Each file's header line is skipped.  A value that does not fit its type
     fails the read (FAILFAST), so a write of the result writes nothing.  With
     ``with_arrival`` the rows also carry ``source_file`` and ``arrival_seq``
-    (file-name order, then row order).
+    (file-name order, then row order).  ``names`` limits the read to some of the files.
     """
     reader = (_reader(spark, pattern).schema(feed_schema()).option("header", True)
               .option("dateFormat", "M/d/yyyy").option("mode", "FAILFAST"))
     df = reader.csv(folder)
+    if names is not None:
+        df = df.where(file_name_col().isin(names))  # Spark doesn't open the other files
     if not with_arrival:
         return df
     df = df.select("*", file_name_col().alias("source_file"),

@@ -28,7 +28,7 @@ def recomputed(store) -> list[tuple]:
 def test_report_equals_recomputation(spark, odd, batches):
     store = StarStore(spark, new_work_dir(spark, "report"))
     report = CategoryReport(store, compact_every=2)
-    store.initialize(Q._known_star(spark, odd))
+    store.initialize(Q.known_star(spark, odd))
     messages = read_table(spark, odd, "petstore_messages")
     cuts = [-1, *(messages.agg(F.percentile_approx("msg_offset", [k / batches for k in range(1, batches + 1)], 10_000)).first()[0])]
     for n in range(batches):

@@ -71,7 +71,7 @@ def test_partitions_are_read_in_one_order(spark, data, request):
 def test_a_partition_read_late_changes_nothing_newer(spark, sf0001):
     topic = read_table(spark, sf0001, "petstore_topic")
     store = StarStore(spark, new_work_dir(spark, "late-partition"), seq="message_id", order=arrival_order(), compact_every=2)
-    store.initialize(Q._known_star(spark, sf0001))
+    store.initialize(Q.known_star(spark, sf0001))
     late = F.col("partition_offset") % 3 == 0
     parts = [topic.where("topic_partition in (1, 3)"), topic.where((F.col("topic_partition") == 0) & ~late),
              topic.where("topic_partition = 2"), topic.where((F.col("topic_partition") == 0) & late)]
@@ -85,7 +85,7 @@ def test_a_partition_read_late_changes_nothing_newer(spark, sf0001):
 def test_a_broken_compaction_leaves_the_star_usable(spark, sf0001, monkeypatch):
     messages = read_table(spark, sf0001, "petstore_messages")
     store = StarStore(spark, new_work_dir(spark, "compacted"))
-    store.initialize(Q._known_star(spark, sf0001))
+    store.initialize(Q.known_star(spark, sf0001))
     half = messages.agg(F.percentile_approx("msg_offset", 0.5)).first()[0]
     store.process_messages(messages.where(F.col("msg_offset") <= half), 0)
     plain = {d.table: sorted(map(str, store.current(d).collect())) for d in ST.ALL_DIMS}
@@ -106,7 +106,7 @@ def test_a_broken_compaction_leaves_the_star_usable(spark, sf0001, monkeypatch):
     read = {f.rsplit("/", 2)[-2] for d in ST.ALL_DIMS for f in store.history(d.table, 2).inputFiles()}
     assert read == {f"{star_store.UPTO}=0", f"{star_store.BATCH}=1"}
     whole = StarStore(spark, new_work_dir(spark, "whole"))
-    whole.initialize(Q._known_star(spark, sf0001))
+    whole.initialize(Q.known_star(spark, sf0001))
     whole.process_messages(messages, 0)
     for dim in ST.ALL_DIMS:
         got, want = (sorted(str(tuple(r)) for r in s.current(dim).drop(dim.id_col).collect()) for s in (store, whole))
