@@ -17,9 +17,11 @@ from starloom import jobs as J
 from starloom.operators import merge as MERGE
 from starloom.operators.materialize import materialize, spread
 from starloom.plans import audit as A
+from starloom.plans import baskets as BASKETS
 from starloom.plans import marts as M
 from starloom.plans import messages as MSG
 from starloom.plans import people as PEOPLE
+from starloom.plans import prices as PRICES
 from starloom.plans import profile as P
 from starloom.plans import snowflake as S
 from starloom.plans import star as ST
@@ -28,6 +30,7 @@ from starloom.sources import topic as TOPIC
 from starloom.sources.sinks import FolderSink
 from starloom.sources.tables import read_feed, read_table
 from starloom.streaming.category_report import CategoryReport
+from starloom.streaming.replays import ReplayFilter
 from starloom.streaming.star_store import StarStore
 from starloom.streaming.star_stream import COMPACT_EVERY, start_star_stream
 
@@ -319,6 +322,28 @@ def live_category_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.current()
 
 
+def replay_free_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into the star without the messages that are sent again; return the described sales."""
+    store = StarStore(spark, new_work_dir(spark, "star-without-replays"), compact_every=COMPACT_EVERY)
+    known = {table: rows for table, rows in known_star(spark, folder).items() if table not in ("dim_seller", "dim_store")}
+    start_star_stream(spark, TOPIC.folder_topic_stream(spark, folder, MESSAGES_FILE), store.root, known, store=store,
+                      before_batch=ReplayFilter(store, compact_every=COMPACT_EVERY).new_messages).awaitTermination()
+    return store.described_facts().select(
+        "msg_offset", "customer_email", "customer_age", "customer_country", "seller_email", "product_name", "product_brand",
+        "product_price", "product_quantity", "store_name", "store_location", "store_phone", "sale_date", "sale_quantity",
+        "sale_total_price")
+
+
+def list_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The discount of each sale on the topic from the list price valid on its day."""
+    return PRICES.list_price_audit(read_feed(spark, folder), _typed_messages(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products the same people buy, and how much more often than chance."""
+    return BASKETS.bought_together(read_feed(spark, folder))
+
+
 def star_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the star from the staging feed in arrival order, as one batch."""
     root = new_work_dir(spark, "star-backfill")

@@ -24,18 +24,19 @@ def start_star_stream(spark: SparkSession, messages: DataFrame, root: str,
                       initial: dict[str, DataFrame] | None = None,
                       checkpoint: str | None = None, available_now: bool = True,
                       processing_time: str | None = None, store: StarStore | None = None,
+                      before_batch: Callable[[DataFrame, int], DataFrame] | None = None,
                       after_batch: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start the star load over a streaming DataFrame of messages.
 
     These have the columns ``msg_offset`` and ``value``, or those that a ``store`` of one's own
-    asks for.  ``after_batch`` is called with the number of every batch that the star has taken in,
+    asks for.  ``before_batch`` chooses what the star gets of a batch.  ``after_batch`` is called with the number of every batch that the star has taken in,
     and again when a batch is replayed.
     """
     store = store or StarStore(spark, root, compact_every=COMPACT_EVERY)
     store.initialize(initial or {})
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        store.process_messages(batch, batch_id)
+        store.process_messages(before_batch(batch, batch_id) if before_batch else batch, batch_id)
         if after_batch:
             after_batch(batch_id)
 
