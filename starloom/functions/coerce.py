@@ -42,6 +42,17 @@ def fields_as_text(value: str = "value", names: list[str] | None = None) -> Colu
     return F.from_json(F.col(value), ", ".join(f"`{n}` string" for n in names))
 
 
+def number_as_written(text: Column, name: str, value: str = "value") -> Column:
+    """A number field's text as the message has it; the parser turns 3.70 into 3.7 and 10000000.0 into 1.0E7.
+
+    Quotes inside JSON strings are escaped, so a quoted name before a colon is a key.  A number found
+    under the same key elsewhere in the message is told by its value.
+    """
+    pattern = rf'"{name}"\s*:\s*(-?[0-9]+[0-9.eE+-]*)\s*[,}}]'
+    written = F.regexp_extract(F.col(value), pattern, 1)
+    return F.when(text.rlike("[.E]") & (written.try_cast("double") == text.try_cast("double")), written).otherwise(text)
+
+
 def number_kinds(value: str = "value", names: list[str] | None = None) -> Column:
     """For each field, a non-NULL double exactly when its JSON value is a number.
 

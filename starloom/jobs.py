@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.materialize import materialize
 from starloom.operators.ids import unique_row_ids
+from starloom.operators.quantile import exact_quantile
 from starloom.plans import messages as MSG
 from starloom.plans import snowflake as S
 from starloom.sources import csv_export as CSV
@@ -160,12 +161,10 @@ def incremental_reload(feed: DataFrame, warehouse: Warehouse,
                        loaded_at: dt.datetime) -> DataFrame:
     """Load the feed in two runs split at the median arrival; check run-1 rows survive.
 
-    The median comes from ``percentile_approx`` with a fine accuracy (exact
-    below a million rows); the split point only decides which run a row is
-    loaded in.  The tables are copied after run 1; ``ids_changed`` counts rows of
+    The tables are copied after run 1; ``ids_changed`` counts rows of
     the copy without an identical row after run 2.
     """
-    median = feed.agg(F.percentile_approx("arrival_seq", 0.5, 1_000_000)).first()[0]
+    median = exact_quantile(feed, "arrival_seq", 0.5)
     first = feed.where(F.col("arrival_seq") <= median)
     load_snowflake(first, warehouse, "insert", loaded_at)
     before = {t: materialize(warehouse.read(t), f"{t}-after-first-load") for t in SNOWFLAKE_TABLES}
@@ -188,9 +187,8 @@ def incremental_reload(feed: DataFrame, warehouse: Warehouse,
 # ------------------------------------------------------------------ topic
 def publish_exports(spark: SparkSession, exports: str, topic_folder: str) -> DataFrame:
     """Encode every export data row as a message and publish it; count per file."""
-    encoded = materialize(MSG.encode_rows(CSV.read_export_rows(spark, exports))
-                          .orderBy("file_name", "row_number"), "encoded-messages")
-    TOPIC.publish_to_folder(encoded, topic_folder)
+    encoded = materialize(MSG.encode_rows(CSV.read_export_rows(spark, exports)), "encoded-messages")
+    TOPIC.publish_to_folder(encoded.orderBy("file_name", "row_number"), topic_folder)
     return encoded.groupBy("file_name").agg(F.count(F.lit(1)).alias("messages_published"))
 
 
@@ -208,12 +206,12 @@ def csv_to_snowflake(spark: SparkSession, exports: str, warehouse_root: str) ->
 
 # ------------------------------------------------------------------ marts
 def marts_from_warehouse(warehouse: Warehouse) -> tuple[dict[str, DataFrame], DataFrame]:
-    """All 21 marts over a stored snowflake; base marts are cached for reuse."""
+    """All 21 marts over a stored snowflake; the six that others build on are computed once and stored."""
     from starloom.plans import marts as M
     dims = {t: warehouse.read(t) for t in ("dim_customers", "dim_products", "dim_stores",
                                            "dim_suppliers")}
     facts = warehouse.read("fact_sales")
-    return M.build_marts(dims, facts, persist_bases=True), facts
+    return M.build_marts(dims, facts, materialize), facts
 
 
 def publish_marts(spark: SparkSession, warehouse: Warehouse, sinks: list,

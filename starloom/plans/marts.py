@@ -9,10 +9,14 @@ marts again.  "Orders" are fact rows throughout.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import mean_double, safe_corr
+from starloom.session import run_concurrently
 
 UNKNOWN_TEXT = "Unknown"
 
@@ -248,18 +252,18 @@ ALL_MARTS: tuple[str, ...] = ("product_sales_mart",) + PUBLISHED_MARTS
 
 
 def build_marts(dims: dict[str, DataFrame], facts: DataFrame,
-                persist_bases: bool = False) -> dict[str, DataFrame]:
-    """All 21 marts, lazily.  With ``persist_bases`` the six base marts are cached
-    so their derived marts reuse them instead of re-aggregating the fact."""
-    def keep(df: DataFrame) -> DataFrame:
-        return df.persist() if persist_bases else df
-
-    products = keep(product_sales_mart(dims["dim_products"], facts))
-    customers = keep(customer_sales_mart(dims["dim_customers"], facts))
-    monthly = keep(monthly_trends_mart(facts))
-    stores = keep(store_sales_mart(dims["dim_stores"], facts))
-    suppliers = keep(supplier_sales_mart(dims["dim_suppliers"], facts))
-    quality = keep(product_quality_mart(dims["dim_products"], facts))
+                store: Callable[[DataFrame, str], DataFrame] | None = None) -> dict[str, DataFrame]:
+    """All 21 marts, lazily.  ``store`` writes a table and returns it as read back; with it
+    the fact is aggregated once for each of the six base marts, not again for those built on them."""
+    bases = {"products": product_sales_mart(dims["dim_products"], facts),
+             "customers": customer_sales_mart(dims["dim_customers"], facts),
+             "monthly": monthly_trends_mart(facts),
+             "stores": store_sales_mart(dims["dim_stores"], facts),
+             "suppliers": supplier_sales_mart(dims["dim_suppliers"], facts),
+             "quality": product_quality_mart(dims["dim_products"], facts)}
+    if store is not None:
+        bases = dict(zip(bases, run_concurrently([lambda n=n, b=b: store(b, f"mart-{n}") for n, b in bases.items()])))
+    products, customers, monthly, stores, suppliers, quality = bases.values()
     return {
         "product_sales_mart": products,
         "top_10_products": top_10_products(products),
@@ -317,13 +321,10 @@ def revenue_reconciliation(marts: dict[str, DataFrame], facts: DataFrame) -> Dat
         F.sum("total_price").cast(money).alias("all"),
         F.sum(F.when(F.col("sale_date").isNotNull(), F.col("total_price"))).cast(money)
         .alias("dated"))
-    for name in REVENUE_COLUMNS:
-        src = "dated" if name in DATED_MARTS else "all"
-        parts.append(fact_totals.select(F.lit(name).alias("check_name"),
-                                        F.lit("expected").alias("side"), F.col(src).alias("v")))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+    expected = [F.struct(F.lit(name).alias("check_name"), F.lit("expected").alias("side"),
+                         F.col("dated" if name in DATED_MARTS else "all").alias("v"))
+                for name in REVENUE_COLUMNS]
+    stacked = reduce(DataFrame.unionByName, parts, fact_totals.select(F.inline(F.array(*expected))))
     paired = stacked.groupBy("check_name").agg(
         F.max(F.when(F.col("side") == "expected", F.col("v"))).alias("expected"),
         F.max(F.when(F.col("side") == "actual", F.col("v"))).alias("actual"))

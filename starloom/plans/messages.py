@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.coerce import (KIND_COL, NUMBER_FLAG, TEXT_COL, fields_as_text,
-                                       is_json_object, number_kinds, strict_failure,
+                                       is_json_object, number_as_written, number_kinds,
+                                       strict_failure,
                                        typed_field, violation_names, with_date_parts)
 from starloom.schemas import (FEED_NAMES, MESSAGE_INT_FIELDS, PRODUCER_NUMBER_FIELDS,
                               STRICT_OPTIONAL_FIELDS)
@@ -29,8 +30,12 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",),
     cols = [*keep, fields_as_text().alias(TEXT_COL)]
     if with_kinds:
         cols.append(number_kinds().alias(KIND_COL))
+    else:
+        cols.append("value")  # for numbers as they are written
     parsed = messages.where(is_json_object()).select(*cols)
-    out = [*keep, *[F.col(f"{TEXT_COL}.`{n}`").alias(n) for n in FEED_NAMES]]
+    exact = (lambda n: F.col(f"{TEXT_COL}.`{n}`")) if with_kinds else \
+        (lambda n: number_as_written(F.col(f"{TEXT_COL}.`{n}`"), n) if n in PRODUCER_NUMBER_FIELDS else F.col(f"{TEXT_COL}.`{n}`"))
+    out = [*keep, *[exact(n).alias(n) for n in FEED_NAMES]]
     if with_kinds:
         out += [F.col(f"{KIND_COL}.`{n}`").isNotNull().alias(NUMBER_FLAG + n)
                 for n in MESSAGE_INT_FIELDS]
@@ -72,22 +77,29 @@ def coerce_strict(records: DataFrame, keep: tuple[str, ...] = ("msg_offset",)
     return accepted, rejected
 
 
+_SPACES = " \t\n\r\v\f"
+
+
 def producer_json(header: str = "header", fields: str = "fields") -> F.Column:
     """JSON object text from parallel arrays of header names and field texts.
 
     Every header name becomes a key.  For the producer's number fields a
-    non-empty text containing '.' that parses as a number becomes a JSON
-    non-integer number, and one without '.' that parses as an integer becomes
-    a JSON integer; everything else, including empty fields, stays a string.
+    text with a '.' that is a decimal number becomes a JSON non-integer
+    number, and one that is a whole number (of up to 38 digits) a JSON integer.
+    Outer white space, a sign and single underscores between digits are
+    allowed.  Everything else, including empty fields, stays a string.
     """
     names = ", ".join(f"'{n}'" for n in PRODUCER_NUMBER_FIELDS)
+    digits, field = "[0-9]+(_[0-9]+)*", f"z.`{fields}`"
+    number = f"replace(btrim({field}, '{_SPACES}'), '_', '')"
+    whole = f"rlike({field}, '^[{_SPACES}]*[+-]?{digits}[{_SPACES}]*$')"
+    broken = f"rlike({field}, '^[{_SPACES}]*[+-]?({digits}[.]({digits})?|[.]{digits})([eE][+-]?{digits})?[{_SPACES}]*$')"
     typed = (
         f"transform(arrays_zip(`{header}`, `{fields}`), z -> CASE "
-        f"WHEN z.`{header}` IN ({names}) AND coalesce(z.`{fields}`, '') <> '' AND contains(z.`{fields}`, '.') "
-        f"AND try_cast(z.`{fields}` AS DOUBLE) IS NOT NULL THEN CAST(try_cast(z.`{fields}` AS DOUBLE) AS VARIANT) "
-        f"WHEN z.`{header}` IN ({names}) AND coalesce(z.`{fields}`, '') <> '' AND NOT contains(z.`{fields}`, '.') "
-        f"AND try_cast(z.`{fields}` AS BIGINT) IS NOT NULL THEN CAST(try_cast(z.`{fields}` AS BIGINT) AS VARIANT) "
-        f"ELSE CAST(coalesce(z.`{fields}`, '') AS VARIANT) END)"
+        f"WHEN z.`{header}` IN ({names}) AND {broken} THEN CAST(try_cast({number} AS DOUBLE) AS VARIANT) "
+        f"WHEN z.`{header}` IN ({names}) AND {whole} AND try_cast({number} AS DECIMAL(38,0)) IS NOT NULL "
+        f"THEN CAST(try_cast({number} AS DECIMAL(38,0)) AS VARIANT) "
+        f"ELSE CAST(coalesce({field}, '') AS VARIANT) END)"
     )
     return F.expr(f"to_json(map_from_arrays(`{header}`, {typed}))")
 

@@ -156,8 +156,8 @@ correlation_analysis_mart = _mart("correlation_analysis_mart")
 
 
 def mart_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    dims, facts = snowflake_tables(spark, folder)
-    return M.revenue_reconciliation(M.build_marts(dims, facts), facts)
+    """Load the snowflake; compare each mart's revenue with the stored fact's."""
+    return M.revenue_reconciliation(*J.marts_from_warehouse(_loaded_warehouse(spark, folder)))
 
 
 def pet_owner_sales_mart(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,17 +80,27 @@ def _filled(cells: str):
 
 
 def widest_header(spark: SparkSession, folder: str, patterns: tuple[str, ...]) -> int:
-    """The most cells that a matching file's first line can have."""
+    """The most cells that a matching file's header can have.
+
+    A header cell may hold line breaks, so the header is a record, not a line.  Read with a
+    single column, a record of several cells is kept whole as a bad one.
+    """
     widths = []
     for pattern in patterns:
-        lines = spark.read.option("pathGlobFilter", pattern).text(folder)
-        first = lines.select("_metadata.file_path", F.monotonically_increasing_id().alias("pos"),
-                             F.size(F.split("value", ",")).alias("width"))
+        records = _reader(spark, pattern).schema("_c0 string, _record string").option("columnNameOfCorruptRecord", "_record").csv(folder)
+        cells = F.size(F.split(F.coalesce("_record", "_c0"), ","))
+        first = records.select("_metadata.file_path", F.monotonically_increasing_id().alias("pos"), cells.alias("width"))
         widths.append(first.groupBy("file_path").agg(F.min_by("width", "pos").alias("width"))
                       .agg(F.max("width")).first()[0] or 0)
     return max(widths)
 
 
+def _last_of_each(header):
+    """The places of a header's names; of a repeated name, the last."""
+    return F.filter(F.transform(header, lambda _, i: i), lambda i: ~F.array_contains(
+        F.slice(header, i + 2, F.size(header)), F.get(header, i)))
+
+
 def read_export_rows(spark: SparkSession, folder: str,
                      patterns: tuple[str, ...] = SCAN_PATTERNS) -> DataFrame:
     """Data rows of the files matching any pattern, with their file's header.
@@ -115,14 +125,15 @@ def read_export_rows(spark: SparkSession, folder: str,
     rows = with_file_positions(rows, ["file_name", "copy"])
     header = (rows.where(F.col("row_number") == 1)
               .select("file_name", "copy", F.transform(F.slice("__all", F.lit(1), _filled("__all")),
-                                                       lambda c: F.coalesce(c, F.lit(""))).alias("header")))
+                                                       lambda c: F.coalesce(c, F.lit(""))).alias("header"))
+              .withColumn("places", _last_of_each(F.col("header"))))
     data = rows.where(F.col("row_number") > 1).join(header, ["file_name", "copy"])
     return data.select(
         "file_name", "copy", (F.col("row_number") - 1).alias("row_number"),
-        "file_seq", "header",
+        "file_seq", F.transform("places", lambda i: F.get("header", i)).alias("header"),
         F.when(_filled("__all") > F.size("header"),
                F.raise_error(F.concat(F.lit("more fields than header cells in "), "file_name")).cast("array<string>"))
-        .otherwise(F.slice("__all", F.lit(1), F.size("header"))).alias("fields"))
+        .otherwise(F.transform("places", lambda i: F.get("__all", i))).alias("fields"))
 
 
 def scan_by_header(rows: DataFrame, names: list[str] | None = None) -> DataFrame:
