@@ -23,6 +23,7 @@ from starloom.plans import messages as MSG
 from starloom.plans import people as PEOPLE
 from starloom.plans import prices as PRICES
 from starloom.plans import profile as P
+from starloom.plans import reach as REACH
 from starloom.plans import snowflake as S
 from starloom.plans import star as ST
 from starloom.session import new_work_dir
@@ -334,6 +335,11 @@ def replay_free_star_load(spark: SparkSession, folder: str) -> DataFrame:
         "sale_total_price")
 
 
+def customer_reach_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary per day and category; answer every period from the summaries."""
+    return REACH.reach_by_period(materialize(REACH.daily_summaries(read_feed(spark, folder)), "daily-summaries"))
+
+
 def list_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The discount of each sale on the topic from the list price valid on its day."""
     return PRICES.list_price_audit(read_feed(spark, folder), _typed_messages(spark, folder))
