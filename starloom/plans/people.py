@@ -120,3 +120,44 @@ SELECT email, version, first_name, last_name, age, country, postal_code, from_se
   lead(from_seq) OVER (PARTITION BY email ORDER BY version) AS until_seq, sales_count, revenue
 FROM versions
 """
+
+
+def retention_cohorts(feed: DataFrame) -> DataFrame:
+    """Per quarter of first purchase and each quarter since: how many people buy again, and for how much.
+
+    Sales are reduced to a row per person and quarter before people are compared over time.  A
+    cohort has a row for every quarter up to that of the last sale, also where nobody bought.
+    """
+    sales = feed.where(F.col("customer_email").isNotNull() & F.col("sale_date").isNotNull())
+    number = F.year("sale_date") * 4 + F.quarter("sale_date") - 1
+    quarters = sales.groupBy(person_email(F.col("customer_email")).alias("person"), number.alias("quarter")) \
+        .agg(F.coalesce(F.sum("sale_total_price"), F.lit(0)).alias("revenue"))
+    first = F.min("quarter").over(Window.partitionBy("person"))
+    bought = quarters.withColumn("first", first).groupBy("first", "quarter") \
+        .agg(F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue"))  # a row per pair of quarters from here on
+    last = bought.agg(F.max("quarter").alias("last"))
+    cohorts = bought.where("quarter = first").select("first", F.col("active").alias("customers")).crossJoin(F.broadcast(last))
+    grid = cohorts.withColumn("quarter", F.explode(F.sequence("first", "last"))).drop("last")
+    return grid.join(bought, ["first", "quarter"], "left").select(
+        F.make_date(F.floor(F.col("first") / 4).cast("int"), F.col("first") % 4 * 3 + 1, F.lit(1)).alias("cohort"),
+        (F.col("quarter") - F.col("first")).alias("quarters_since"), "customers", F.coalesce("active", F.lit(0)).alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("customers")).alias("retention"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+
+
+RETENTION_COHORTS_SQL = """
+WITH sales AS (
+  SELECT translate(trim(customer_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS person,
+    date_trunc('quarter', sale_date)::DATE AS quarter, sale_total_price
+  FROM petstore_feed WHERE customer_email IS NOT NULL AND sale_date IS NOT NULL),
+people AS (SELECT person, min(quarter) AS cohort FROM sales GROUP BY person),
+sizes AS (SELECT cohort, count(*) AS customers FROM people GROUP BY cohort),
+grid AS (
+  SELECT cohort, customers, unnest(generate_series(cohort, (SELECT max(quarter) FROM sales), INTERVAL 3 MONTH))::DATE AS quarter FROM sizes),
+bought AS (
+  SELECT cohort, quarter, count(DISTINCT person) AS active, sum(sale_total_price) AS revenue
+  FROM sales JOIN people USING (person) GROUP BY ALL)
+SELECT cohort, (date_diff('quarter', cohort, quarter))::INTEGER AS quarters_since, customers, coalesce(active, 0) AS active,
+  coalesce(active, 0) / customers AS retention, coalesce(revenue, 0) AS revenue
+FROM grid LEFT JOIN bought USING (cohort, quarter)
+"""

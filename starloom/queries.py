@@ -185,6 +185,11 @@ def customer_history_load(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(PEOPLE.customer_versions(sales), "customer-versions")
 
 
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people buy again in the quarters after their first purchase."""
+    return PEOPLE.retention_cohorts(read_feed(spark, folder))
+
+
 # --------------------------------------------------------------- messages
 
 
