@@ -22,7 +22,7 @@ are moved to be counted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.materialize import materialize
@@ -35,28 +35,27 @@ KINDS = ("assign", "access", "hex", "random")
 PATTERNS = dict(zip(KINDS, (ASSIGN, ACCESS, HEX, RANDOM)))
 
 
-def spans(text: Column, kind: str) -> Column:
-    """All matches of a kind as structs of start, rank, kind, end and value.
+def matches(text: Column, kind: str) -> Column:
+    """All matches of a kind in order, as structs of rank, gap (characters since the match before) and match."""
+    found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), 0)
+    gaps = F.slice(F.split(text, PATTERNS[kind], -1), F.lit(1), F.size(found))
+    listed = F.transform(F.arrays_zip(gaps.alias("gap"), found.alias("match")), lambda p: F.struct(
+        F.lit(KINDS.index(kind)).alias("rank"), F.length(p["gap"]).alias("gap"), p["match"].alias("match")))
+    return F.when(text.rlike(PATTERNS[kind]), listed).otherwise(F.array().cast("array<struct<rank:int,gap:int,match:string>>"))
 
-    Splitting at the matches gives the stretches between them, so adding up the
-    lengths of both gives the places.
-    """
-    pattern = F.lit(PATTERNS[kind])
-    matches = F.regexp_extract_all(text, pattern, 0)
-    gaps = F.split(text, PATTERNS[kind], -1)
-    value = (lambda m: F.regexp_extract(m, PATTERNS[kind], 1)) if kind == "assign" else (lambda m: m)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string>>").alias("found"))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["match"])
-        item = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), value(pair["match"]).alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(item)).alias("found"))
+def spans(rows: DataFrame) -> DataFrame:
+    """A row per match in ``found``: the other columns and the struct ``span`` of start, rank, kind, end and value.
 
-    pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(matches)).alias("gap"), matches.alias("match"))
-    found = F.aggregate(pairs, start, step, lambda state: state["found"])
-    found = F.filter(found, lambda s: F.length(s["value"]) >= 8) if kind == "assign" else found
-    return F.when(text.rlike(PATTERNS[kind]), found).otherwise(start["found"])
+    Gaps and matches of a kind, added up along a text, give the places.
+    """
+    others = [c for c in rows.columns if c != "found"]
+    along = Window.partitionBy("row", "item.rank").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.select(*others, F.posexplode("found").alias("pos", "item")).withColumn("end", F.sum(F.col("item.gap") + F.length("item.match")).over(along).cast("int"))
+    is_assign = F.col("item.rank") == KINDS.index("assign")
+    value = F.when(is_assign, F.regexp_extract("item.match", ASSIGN, 1)).otherwise(F.col("item.match"))
+    span = F.struct((F.col("end") - F.length("item.match")).alias("start"), "item.rank", F.get(F.array(*map(F.lit, KINDS)), F.col("item.rank")).alias("kind"), "end", value.alias("value"))
+    return placed.select(*others, span.alias("span")).where(F.length("span.value") >= 8)
 
 
 def ownership(found: DataFrame) -> DataFrame:
@@ -82,9 +81,9 @@ def find_secrets(documents: DataFrame, text: str = "text", repository: str = "do
     documents; examples go far beyond that.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    rows = documents.select(F.col(f"`{repository}`").alias("repository"), F.col(f"`{owner}`").alias("owner"), F.xxhash64(body).alias("copy"), F.concat(*(spans(body, k) for k in KINDS)).alias("found"))
+    rows = documents.select(F.col(f"`{repository}`").alias("repository"), F.col(f"`{owner}`").alias("owner"), F.xxhash64(body).alias("copy"), F.concat(*(matches(body, k) for k in KINDS)).alias("found"))
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "candidates")  # texts are searched once
-    each = rows.select("row", "repository", "owner", "copy", F.explode("found").alias("span")).withColumn("value", F.sha2("span.value", 256))
+    each = spans(rows).withColumn("value", F.sha2("span.value", 256))
     judged = each.join(ownership(each), "value").withColumn("live", (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories))
     judged = judged.where((F.col("span.kind") != "random") | F.col("live"))
     placed = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("span.start", "span.rank", "span.kind", "span.end", "owners", "repositories", "live"))).alias("spans"))
