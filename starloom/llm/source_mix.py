@@ -5,14 +5,17 @@ end; the stream is read in blocks of equal size.  Slot t of the mix belongs to
 the source under the t-th point of the golden-ratio sequence, mapped through the
 cumulative targets.  Such points fill every stretch of the schedule evenly, so
 each source keeps its share not only overall but in any window of the mix.  The
-n-th slot of a source takes its n-th block, until its target is reached; what
-the schedule leaves short of a target, a few blocks at most, follows at the end.
+n-th slot of a source takes its n-th block.  The schedule ends for a source when
+its target is reached; slots that the points leave short of it, a few at most,
+follow at the end.
 
 Nothing is ordered in one place: documents are ranked inside hash ranges, slots
 inside runs of slots, and both ranks are completed with sums per range or run.
 A source with most of the documents is thus spread like any other.
 
-The same input gives the same mix.  A null text, or one without tokens, has size
+The same documents give the same mix, however they are divided into files and
+partitions: their order is drawn from id, source and text, and copies equal in
+all three are numbered.  The driver holds one row per source.  A null text, or one without tokens, has size
 0 and is never taken; a null source is a source; an empty table gives an empty
 mix.  Rows that repeat an id are documents of their own.
 """
@@ -31,6 +34,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 GOLDEN = 679_539_743_887  # the golden ratio's fraction, 0.618..., in units of 2 ** -40
 RANGE_TOKENS = 1 << 22    # tokens of one source ranked by one task, about
 RUN_SLOTS = 1 << 16       # slots ranked by one task
+COPY_PARTS = 1 << 12      # tasks that number the copies of one document, at most
 
 
 def word_count(text: Column) -> Column:
@@ -60,7 +64,10 @@ def source_targets(sizes: dict, weights: tuple[float, ...] = WEIGHTS, most_repea
 
 
 def schedule(spark: SparkSession, targets: dict, block: int) -> DataFrame:
-    """The mix's slots: ``slot``, ``code`` (a source's place in ``targets``) and ``turn``, counted from 0 in each source."""
+    """The mix's slots: ``slot``, ``code`` (a source's place in ``targets``) and ``turn``, counted from 0 in each source.
+
+    A source has as many slots as its target has blocks.
+    """
     total = sum(targets.values())
     slots = -(-int(total) // block)
     t = F.col("id")
@@ -73,11 +80,32 @@ def schedule(spark: SparkSession, targets: dict, block: int) -> DataFrame:
     runs = drawn.groupBy("code", "run").count()
     before = runs.withColumn("before", F.coalesce(F.sum("count").over(Window.partitionBy("code").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     turn = F.row_number().over(Window.partitionBy("code", "run").orderBy("slot")) - 1
-    return drawn.withColumn("turn", turn).join(before.drop("count"), ["code", "run"]).select("slot", "code", (F.col("turn") + F.col("before")).alias("turn"))
+    ranked = drawn.withColumn("turn", turn).join(before.drop("count"), ["code", "run"]).select("slot", "code", (F.col("turn") + F.col("before")).alias("turn"))
+    needs = spark.createDataFrame([(k, -(-int(x + 0.5) // block)) for k, x in enumerate(targets.values())], "code int, blocks bigint")
+    reached_by = needs.join(runs.groupBy("code").agg(F.sum("count").alias("drawn")), "code", "left").select("code", "blocks", F.coalesce("drawn", F.lit(0)).alias("drawn"))
+    late = reached_by.where("drawn < blocks").select("code", "drawn", F.explode(F.sequence("drawn", F.col("blocks") - 1)).alias("turn"))
+    late = late.select((slots + (F.col("turn") - F.col("drawn")) * len(targets) + F.col("code")).alias("slot"), "code", "turn")
+    return ranked.join(needs, "code").where("turn < blocks").select("slot", "code", "turn").union(late)
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers rows of equal ``key`` and ``doc_id`` from 0.
+
+    Such rows are dealt to parts by ``row``, numbered there, and shifted by the sizes
+    of lower parts, so that no task gets all copies of one document.
+    """
+    same = ["key", "doc_id", "part"]
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(COPY_PARTS)))
+    sizes = dealt.groupBy(*same).agg(F.count("*").alias("many"))
+    lower = Window.partitionBy("key", "doc_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.withColumn("shift", F.sum("many").over(lower)).where("shift > 0").select(*(F.col(c).alias(f"of_{c}") for c in same), "shift")
+    inside = F.row_number().over(Window.partitionBy(*same).orderBy("row")) - 1
+    at = (F.col("key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("of_doc_id")) & (F.col("part") == F.col("of_part"))
+    return dealt.withColumn("inside", inside).join(shifts, at, "left").select(*rows.columns, (F.col("inside") + F.coalesce("shift", F.lit(0))).alias("copy"))
 
 
 def mix_sources(documents: DataFrame, size: Column, source: str = "source", doc_id: str = "doc_id", block: int = 256,
-                weights: tuple[float, ...] = WEIGHTS, most_repeats: float = 3.0, seed: int = 7, row: str | None = None) -> tuple[DataFrame, DataFrame]:
+                weights: tuple[float, ...] = WEIGHTS, most_repeats: float = 3.0, seed: int = 7, row: str | None = None, text: str = "text") -> tuple[DataFrame, DataFrame]:
     """Returns the documents and the mix.
 
     The documents have ``row``, ``doc_id``, ``source``, ``size``, ``source_size`` and ``target``.
@@ -87,20 +115,21 @@ def mix_sources(documents: DataFrame, size: Column, source: str = "source", doc_
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{source}`").alias("source"), size.cast("long").alias("size"),
-                            (F.col(f"`{row}`") if row else F.monotonically_increasing_id()).alias("row"))
+                            (F.col(f"`{row}`") if row else F.monotonically_increasing_id()).alias("row"),
+                            F.xxhash64(F.lit(seed), F.col(f"`{doc_id}`"), F.col(f"`{source}`"), F.col(f"`{text}`")).alias("key"))
     rows = materialize(rows, "sizes")  # fixes the numbers, and counts tokens once
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}  # a row per source
     targets = source_targets(sizes, weights, most_repeats)
     known = spark.createDataFrame([(k, s, sizes[s], float(t)) for k, (s, t) in enumerate(targets.items())], "code int, source string, source_size bigint, target double")
-    listed = rows.join(F.broadcast(known), rows["source"].eqNullSafe(known["source"])).drop(known["source"])
+    listed = rows.join(known, rows["source"].eqNullSafe(known["source"])).drop(known["source"])
 
     # a document's place in its source's shuffled stream
-    shuffled = listed.where("size > 0").withColumn("key", F.xxhash64(F.lit(seed), "doc_id", "row"))
+    shuffled = number_copies(listed.where("size > 0")).withColumn("key", F.xxhash64("key", "copy"))
     ranges = F.greatest(F.lit(1), F.ceil(F.col("source_size") / RANGE_TOKENS))
     shuffled = shuffled.withColumn("range", F.pmod(F.shiftrightunsigned("key", 20), ranges))
     whole = shuffled.groupBy("code", "range").agg(F.sum("size").alias("range_size"))
     whole = whole.select("code", "range", F.coalesce(F.sum("range_size").over(Window.partitionBy("code").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    inside = F.sum("size").over(Window.partitionBy("code", "range").orderBy("key", "row").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    inside = F.sum("size").over(Window.partitionBy("code", "range").orderBy("key", "doc_id", "row").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     streams = shuffled.withColumn("inside", inside).join(whole, ["code", "range"]).withColumn("begin", F.col("before") + F.col("inside"))
 
     # each time that the stream comes round, the document covers some blocks
@@ -111,16 +140,15 @@ def mix_sources(documents: DataFrame, size: Column, source: str = "source", doc_
         .select("row", "code", "turn", F.greatest(F.lit(0), F.col("turn") * block - F.col("at")).alias("first"),
                 (F.least("end", (F.col("turn") + 1) * block) - F.greatest("at", F.col("turn") * block)).alias("taken"))
     slots = schedule(spark, targets, block) if targets else spark.createDataFrame([], "slot bigint, code int, turn bigint")
-    late = F.lit(-(-int(sum(targets.values())) // block)) + F.col("turn") * len(targets) + F.col("code")  # not reached by the schedule
-    mixed = pieces.join(slots, ["code", "turn"], "left").select(F.coalesce("slot", late).alias("slot"), "row", "first", "taken")
+    mixed = pieces.join(slots, ["code", "turn"]).select("slot", "row", "first", "taken")
     return listed.select("row", "doc_id", "source", "size", "source_size", "target"), mixed
 
 
 def taken_by_document(documents: DataFrame, size: Column, **options) -> DataFrame:
-    """Per document, the tokens that the mix takes from it in all, repeats counted."""
+    """Per document, the tokens that the mix takes from it in all, repeats counted, and the first slot that it fills."""
     listed, mixed = mix_sources(documents, size, **options)
-    taken = mixed.groupBy("row").agg(F.sum("taken").alias("taken"))
-    return listed.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
+    taken = mixed.groupBy("row").agg(F.sum("taken").alias("taken"), F.min("slot").alias("first_slot"))
+    return listed.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source", "first_slot")
 
 
 def repeat_by_mix(documents: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", **options) -> DataFrame:
