@@ -9,7 +9,7 @@ A vector has two parts:
 
 * 8 lanes modulo 2^32 drawn from the paragraph's bytes.  Two documents have equal
   lanes if they have the same paragraphs as often (save for chance, about 2^-128);
-* 256 lanes modulo 2^16 to which the paragraph's three-word windows add one or
+* 256 lanes modulo 2^32 to which the paragraph's three-word windows add one or
   minus one at places drawn from the window.  Distances between such sums
   estimate how many windows two documents share.
 
@@ -34,8 +34,8 @@ EXACT, LIKE, WINDOW = 8, 256, 3
 
 
 def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, its exact lanes (uint32) and its likeness lanes (int16)."""
-    exact, like = [np.zeros((0, EXACT), np.uint32)], [np.zeros((0, LIKE), np.int16)]
+    """Per text, its exact lanes (uint32) and its likeness lanes (int32)."""
+    exact, like = [np.zeros((0, EXACT), np.uint32)], [np.zeros((0, LIKE), np.int32)]
     for _, data, offsets in text_slices(texts):
         n = len(offsets) - 1
         breaks = np.flatnonzero(data == 0x0A)
@@ -57,7 +57,7 @@ def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found, holder = np.concatenate([found, mix(words[few] + ODD[1020])]), owner[np.concatenate([first, few])]
         sign = 1.0 - 2.0 * (found >> np.uint64(63)).astype(np.float64)
         place = holder * LIKE + (found % np.uint64(LIKE)).astype(np.int64)
-        sums = np.bincount(place, sign, n * LIKE).astype(np.int64).astype(np.int16)
+        sums = np.bincount(place, sign, n * LIKE).astype(np.int64).astype(np.int32)
         like.append(sums.reshape(n, LIKE))
     return np.concatenate(exact), np.concatenate(like)
 
@@ -69,7 +69,7 @@ def line_hashes(data: np.ndarray, starts: np.ndarray, filled: np.ndarray) -> lis
         values = mix(BYTE_VALUES + ODD[1010 + k])
         values[0x0A] = 0  # breaks between one filled line and the next don't count
         hashes = np.full(len(starts), ODD[1012 + k])
-        hashes[filled] = hash_pieces(data, starts[filled], values)
+        hashes[filled] = hash_pieces(data, starts[filled], values, stream=1 + k)
         found.append(hashes)
     return found
 
@@ -83,7 +83,7 @@ def likeness(a: np.ndarray, b: np.ndarray, equal: np.ndarray) -> np.ndarray:
 
 
 def as_text(exact: np.ndarray, like: np.ndarray) -> list[str]:
-    raw = np.concatenate([exact.astype("<u4").view(np.uint8).reshape(len(exact), -1), like.astype("<i2").view(np.uint8).reshape(len(like), -1)], axis=1)
+    raw = np.concatenate([exact.astype("<u4").view(np.uint8).reshape(len(exact), -1), like.astype("<i4").view(np.uint8).reshape(len(like), -1)], axis=1)
     return [base64.b64encode(r).decode() for r in raw]
 
 
@@ -99,10 +99,11 @@ def with_next(documents: DataFrame, doc_id: str = "doc_id", text: str = "text")
     part = range_part(F.col("id"), bounds)
     firsts = sorted((r["part"], r["first"], r["nulls"]) for r in rows.select("id", part.alias("part")).groupBy("part").agg(
         F.min("id").alias("first"), F.max(F.col("id").isNull()).alias("nulls")).collect())  # a row per partition
-    copies = F.lit(None).cast("int")
-    for k, (_, first, nulls) in enumerate(firsts):
-        is_first = F.col("id").isNull() if nulls else F.col("id") == first
-        copies = F.when(is_first & (F.col("part") == firsts[k][0]), F.lit(firsts[k - 1][0])).otherwise(copies)
+    begins, before = [None] * (len(bounds) + 1), [None] * (len(bounds) + 1)
+    for k, (at, first, nulls) in enumerate(firsts):
+        begins[at], before[at] = None if nulls else first, firsts[k - 1][0]
+    of_part = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("part"))
+    copies = F.when(F.col("id").eqNullSafe(of_part(begins, "bigint")), of_part(before, "int"))
     targets = F.array_compact(F.array(F.struct("part", F.lit(False).alias("borrowed")), F.when(F.col("copy").isNotNull(), F.struct(F.col("copy").alias("part"), F.lit(True).alias("borrowed")))))
     return rows.withColumn("part", part).withColumn("copy", copies).select("id", "text", F.explode(targets).alias("to")).select("id", "text", "to.*") \
         .repartitionById(len(bounds) + 1, F.col("part")).sortWithinPartitions("borrowed", F.col("id").asc_nulls_first(), "text").drop("part")

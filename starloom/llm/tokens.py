@@ -55,6 +55,8 @@ class TextEncoder:
         self.place = np.zeros(0, np.int64)
         self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
+        self.begins, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)  # of each piece's bytes
+        self.bytes = np.zeros(0, np.uint8)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -67,8 +69,11 @@ class TextEncoder:
             if self.separable and not any(x in raw for x in self.special):
                 yield self._encode_pieces(data, raw, offsets)
             else:
-                ids, sizes = self._encode([raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:])])
-                yield ids, np.concatenate([[0], np.cumsum(sizes)])
+                yield self._encode_rows(raw, offsets)
+
+    def _encode_rows(self, raw: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = self._encode([raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:])])
+        return ids, np.concatenate([[0], np.cumsum(sizes)])
 
     def _encode_pieces(self, data: np.ndarray, raw: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
@@ -91,13 +96,21 @@ class TextEncoder:
                 self._forget()
                 return self._encode_pieces(data, raw, offsets)
             ends = np.append(starts[1:], len(data))
-            ids, sizes = self._encode([raw[a:b].decode() for a, b in zip(starts[first[new]], ends[first[new]])])
+            begins, ends = starts[first[new]], ends[first[new]]
+            ids, sizes = self._encode([raw[a:b].decode() for a, b in zip(begins, ends)])
+            lengths = ends - begins
+            self.begins = np.append(self.begins, len(self.bytes) + np.cumsum(lengths) - lengths)
+            self.lengths = np.append(self.lengths, lengths)
+            self.bytes = np.append(self.bytes, data[np.repeat(begins - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())])
             self.known = np.insert(self.known, at[new], hashes[new])
             self.place = np.insert(self.place, at[new], len(self.sizes) + np.arange(len(sizes)))
             self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
             self.sizes = np.append(self.sizes, sizes)
             self.ids = np.append(self.ids, ids)
         piece = self.place[np.searchsorted(self.known, hashes)][which]
+        lengths = np.diff(starts, append=len(data))
+        if (self.lengths[piece] != lengths).any() or (self.bytes[np.repeat(self.begins[piece] - starts, lengths) + np.arange(len(data))] != data).any():
+            return self._encode_rows(raw, offsets)  # two pieces have the same hash
         sizes = self.sizes[piece]
         ends = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.starts[piece] - ends + sizes, sizes) + np.arange(ends[-1])]

@@ -26,7 +26,7 @@ BYTE_VALUES = ODD[:256].copy()
 WORD_BYTES = np.where(SPACES, np.uint64(0), BYTE_VALUES)
 FOLDED_BYTES = WORD_BYTES.copy()
 FOLDED_BYTES[ord("A"):ord("Z") + 1] = WORD_BYTES[ord("a"):ord("z") + 1]
-_powers = np.ones(1, np.uint64)
+_keys: dict[int, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -53,18 +53,26 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     pa.default_memory_pool().release_unused()  # workers live on between tasks and share their executor's memory
 
 
-def hash_pieces(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes from each start to the next one; bytes of value 0 at the end don't count."""
-    global _powers
+def place_keys(longest: int, stream: int = 0) -> np.ndarray:
+    """Random 64-bit keys, one for each place in a piece; the same in every process."""
+    if len(_keys.get(stream, ())) < longest:
+        size = -(-longest // 65536) * 65536
+        _keys[stream] = np.random.default_rng([20240301, stream]).integers(0, 1 << 64, size, dtype=np.uint64)
+    return _keys[stream]
+
+
+def hash_pieces(data: np.ndarray, starts: np.ndarray, values: np.ndarray, stream: int = 0) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to the next one; bytes of value 0 at the end don't count.
+
+    Every byte's value is multiplied by the key of its place.  Keys are independent of
+    each other, unlike the powers of one base, for which colliding texts are known
+    whatever the base.  Hashes of different streams are independent too.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
     lengths = np.diff(starts, append=len(data))
-    if (longest := int(lengths.max())) > len(_powers):
-        steps = np.full(2 * longest, ODD[700])
-        steps[0] = 1
-        _powers = np.cumprod(steps)
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    return mix(np.add.reduceat(values[data[starts[0]:]] * _powers[place], starts - starts[0]))
+    return mix(np.add.reduceat(values[data[starts[0]:]] * place_keys(int(lengths.max()), stream)[place], starts - starts[0]))
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

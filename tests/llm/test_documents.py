@@ -151,6 +151,38 @@ def test_fingerprints_add_up_in_any_order():
     assert (exact[4] != exact[0]).any()
 
 
+def words_that_powers_confuse() -> list[str]:
+    """Two words whose sums over the powers of any odd base are equal modulo 2^64."""
+    ones = [bin(i).count("1") % 2 for i in range(1024)]
+    return ["".join("ab"[x] for x in ones), "".join("ba"[x] for x in ones)]
+
+
+def test_different_words_never_pass_for_each_other(spark):
+    import pyarrow as pa
+    words = words_that_powers_confuse()
+    exact, like = fingerprint.fingerprints(pa.array(words))
+    assert (exact[0] != exact[1]).any() and (like[0] != like[1]).any()
+    frame = spark.createDataFrame(list(enumerate(words)), "doc_id bigint, text string").coalesce(1)
+    got = token_files.read_token_files(spark, token_files.write_token_files(frame, default_tokenizer())).collect()
+    assert {r.doc_id: r.ids_crc32 for r in got} == {i: crc(ids_of(w)) for i, w in enumerate(words)}
+
+
+def test_equal_hashes_do_not_confuse_the_encoder(monkeypatch):
+    import pyarrow as pa
+    from starloom.llm import tokens
+    monkeypatch.setattr(tokens, "hash_pieces", lambda data, starts, values: np.arange(len(starts), dtype=np.uint64) % 3)
+    encoder = tokens.TextEncoder(default_tokenizer())
+    for text in ("one two three four five six", "six five four, one.", "one two three"):
+        (ids, _), = encoder.encode(pa.array([text]))
+        assert ids.tolist() == ids_of(text)[:-1]
+
+
+def test_likeness_of_a_long_text_of_one_word():
+    import pyarrow as pa
+    _, like = fingerprint.fingerprints(pa.array(["so " * 60_000, "so " * 30_000 + prose(3, 30_000)]))
+    assert 0.3 < fingerprint.likeness(like[:1], like[1:], np.array([False]))[0] < 0.9
+
+
 def test_near_duplicates_match_brute_force(documents, empty):
     rows = [(r[0], r[1]) for r in odd_documents()]
     sets = []
@@ -259,6 +291,22 @@ def test_random_words_are_searched_to_their_end(spark):
     assert {r.repository: [(s.kind, s.start, s.end) for s in r.spans] for r in found.collect()} == {0: [("random", 4, 65)], 1: [("random", 4, 65)], 2: [("random", 4, 65)], 3: [], 4: []}
 
 
+def test_texts_with_very_many_secrets(spark):
+    text = " ".join(f"{i:032x}" for i in range(100_000))  # invented
+    found = secrets.find_secrets(spark.createDataFrame([(1, text, "s")], "doc_id bigint, text string, source string")).first().spans
+    assert [(s.start, s.end) for s in found] == [(33 * i, 33 * i + 32) for i in range(100_000)]
+
+
+def test_mix_is_the_same_in_any_partitions(spark, monkeypatch):
+    rows = [(i, prose(i, 20 + i % 90), f"s{i % 3}") for i in range(300)] + [(None, prose(5, 30), "s1")] * 150 + [(7, "so it is", "s2")] * 20
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mix = lambda docs: sorted(map(str, source_mix.taken_by_document(docs, source_mix.word_count(F.col("text")), block=64).collect()))
+    first = mix(frame.repartition(2))
+    assert first == mix(frame.repartition(8, "text"))
+    monkeypatch.setattr(source_mix, "GOLDEN", source_mix.GOLDEN // 3)
+    assert first != mix(frame.repartition(2))  # the schedule decides the slots
+
+
 def test_mix_reaches_targets(spark, documents, empty):
     assert source_mix.source_targets({"a": 10, "b": 1000, None: 0}) == {"a": 30.0, "b": 980.0, None: 0.0}
     rows = [(i, prose(i % 50, 20 + i % 90), f"s{i % 4}") for i in range(400)] + [(900, None, "s1"), (901, "a b", None)]
