@@ -1,11 +1,11 @@
 """Document quality by weak supervision: rules vote, their accuracies are estimated, a posterior decides.
 
-Each rule looks at one measure of a text and votes good, votes bad or abstains.
-No rule has to be passed.  Expectation-maximisation over the votes of the whole
+Each rule looks at one measure of a text and votes good, doubtful or bad, or abstains.
+No rule has to be passed: a doubt can be outvoted by the other rules, several hardly.  Expectation-maximisation over the votes of the whole
 corpus estimates how often good and bad documents get each vote, and a
 document's posterior probability of being good follows from its votes.
 
-The corpus enters the estimation only as counts per vote pattern (3 to the
+The corpus enters the estimation only as counts per vote pattern (4 to the
 number of rules at most), which Spark aggregates before anything reaches the
 driver, so the estimate covers every document at any corpus size.
 
@@ -29,7 +29,7 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 CAPITALS = np.zeros(256, bool)
 CAPITALS[ord("A"):ord("Z") + 1] = True
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines", "n_echoes")
-GOOD, BAD, ABSTAIN = 1, -1, 0
+GOOD, DOUBT, BAD, ABSTAIN = 1, -1, -2, 0
 
 
 def _repeated_words(hashes: np.ndarray, rows: np.ndarray, n_rows: int, size: int = 5) -> np.ndarray:
@@ -81,74 +81,76 @@ def text_measures(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes bad where the share is at or above ``bad``, good where it is at or below ``good``."""
+    """Votes good where the share is at or below ``good``, doubtful from ``doubt`` and bad from ``bad`` on."""
 
     name: str
     share: str
     good: float
+    doubt: float
     bad: float
 
     def vote(self, measures: str) -> Column:
         share = F.expr(self.share.format(m=f"`{measures}`"))
-        return F.when(share >= self.bad, BAD).when(share <= self.good, GOOD).otherwise(ABSTAIN)
+        return F.when(share >= self.bad, BAD).when(share >= self.doubt, DOUBT).when(share <= self.good, GOOD).otherwise(ABSTAIN)
 
 
 RULES = (
-    Rule("length", "10 / greatest({m}.n_words, 1)", 0.25, 1.0001),
-    Rule("symbols", "{m}.n_symbols / greatest({m}.word_chars, 1)", 0.01, 0.05),
-    Rule("capitals", "{m}.n_capitals / greatest({m}.word_chars, 1)", 0.1, 0.3),
-    Rule("repeated_words", "{m}.n_repeat_words / greatest({m}.n_words, 1)", 0.05, 0.2),
-    Rule("repeated_lines", "{m}.n_dup_lines / greatest({m}.n_lines, 1)", 0.05, 0.5),
-    Rule("echoes", "{m}.n_echoes / greatest({m}.n_words, 1)", 0.05, 0.25),
-    Rule("word_length", "abs(log2(greatest({m}.word_chars, 1) / greatest({m}.n_words, 1) / 5.5))", 0.7, 1.5),
+    Rule("length", "10 / greatest({m}.n_words, 1)", 0.25, 1.0001, 1.0001),
+    Rule("symbols", "{m}.n_symbols / greatest({m}.word_chars, 1)", 0.01, 0.04, 0.07),
+    Rule("capitals", "{m}.n_capitals / greatest({m}.word_chars, 1)", 0.1, 0.3, 0.5),
+    Rule("repeated_words", "{m}.n_repeat_words / greatest({m}.n_words, 1)", 0.05, 0.15, 0.25),
+    Rule("repeated_lines", "{m}.n_dup_lines / greatest({m}.n_lines, 1)", 0.05, 0.5, 0.7),
+    Rule("echoes", "{m}.n_echoes / greatest({m}.n_words, 1)", 0.05, 0.25, 0.4),
+    Rule("word_length", "abs(log2(greatest({m}.word_chars, 1) / greatest({m}.n_words, 1) / 5.5))", 0.7, 1.5, 8.0),  # some scripts have no spaces
 )
 
 
 @dataclass(frozen=True)
 class VoteModel:
-    """Prior log-odds of good, and per rule the log-odds that a good or bad vote adds."""
+    """Prior log-odds of good, and per rule the log-odds that a good, doubtful or bad vote adds."""
 
     prior: float
-    weights: tuple[tuple[float, float], ...]
+    weights: tuple[tuple[float, float, float], ...]
 
     def posterior(self, votes: list[Column]) -> Column:
         total = F.lit(self.prior)
-        for vote, (good, bad) in zip(votes, self.weights):
-            total = total + F.when(vote == GOOD, good).when(vote == BAD, bad).otherwise(0.0)
+        for vote, (good, doubt, bad) in zip(votes, self.weights):
+            total = total + F.when(vote == GOOD, good).when(vote == DOUBT, doubt).when(vote == BAD, bad).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
 
-def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, precision: float = 0.95) -> VoteModel:
+def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, precision: tuple[float, float] = (0.5, 0.95)) -> VoteModel:
     """Expectation-maximisation over vote patterns and how many documents have each.
 
-    It starts from the belief that a document with a bad vote is bad.  Kinds of
-    junk seldom overlap, so votes alone can't tell a rule that finds its own kind
-    from one that is wrong; each rule is therefore held to be right in at least
-    ``precision`` of its bad votes.  Pseudo-counts keep rules that never vote, and
-    corpora without bad documents, well defined.
+    It starts from the belief that a document with a bad vote or several doubts is bad.
+    How often a rule is right is judged by the votes of the others alone, so that no rule
+    confirms itself.  Kinds of junk seldom overlap, so votes alone can't tell a rule that
+    finds its own kind from one that is wrong; each rule is therefore held to be right in
+    at least the shares ``precision`` of its doubts and of its bad votes.  Pseudo-counts keep
+    rules that never vote, and corpora without bad documents, well defined.
     """
     n_rules = patterns.shape[1] if patterns.ndim == 2 else 0
     if not len(counts):
-        return VoteModel(0.0, ((0.0, 0.0),) * n_rules)
-    good = np.where((patterns == BAD).any(axis=1), 0.02, 0.98)
+        return VoteModel(0.0, ((0.0, 0.0, 0.0),) * n_rules)
+    kinds = np.stack([patterns == vote for vote in (GOOD, DOUBT, BAD)]).astype(float)  # kind, pattern, rule
+    good = np.where(kinds[2].any(axis=1) | (kinds[1].sum(axis=1) > 1), 0.02, 0.98)
+    others = np.repeat(good[:, None], n_rules, axis=1)  # without a rule's own vote
+    least = np.array([0.0, *precision])[:, None]
     for _ in range(rounds):
         share = (counts @ good + 9) / (counts.sum() + 10)
-        weights = []
-        for k in range(n_rules):
-            up, down = patterns[:, k] == GOOD, patterns[:, k] == BAD
-            is_good, is_bad = counts * good, counts * (1 - good)
-            # a document's class changes which way a rule votes, not whether it votes
-            alarms = counts[down].sum()
-            false_alarms = min(is_good[down].sum(), (1 - precision) * alarms)
-            right = (is_good[up].sum() + 10) / (is_good[up].sum() + false_alarms + 10.01)
-            wrong = (is_bad[up].sum() + 5) / (is_bad[up].sum() + alarms - false_alarms + 10)
-            wrong = min(wrong, right)  # a vote for good never counts against a document
-            weights.append((np.log(right / wrong), np.log((1 - right) / (1 - wrong))))
+        cast = np.einsum("kpr,p->kr", kinds, counts)
+        of_good = np.minimum(np.einsum("kpr,pr->kr", kinds, counts[:, None] * others), (1 - least) * cast)
+        of_bad = cast - of_good + np.array([[5.0], [2.5], [2.5]])
+        of_good = of_good + np.array([[10.0], [0.5], [0.01]])
+        # a document's class changes which way a rule votes, not whether it votes
+        weights = np.log(of_good / of_good.sum(axis=0)) - np.log(of_bad / of_bad.sum(axis=0))
+        weights[0] = np.maximum(weights[0], 0)  # a vote for good never counts against a document,
+        weights[1:] = np.minimum(weights[1:], 0)  # nor a doubt or a bad vote for it
         prior = np.log(share / (1 - share))
-        odds = prior + sum(np.where(patterns[:, k] == GOOD, g, np.where(patterns[:, k] == BAD, b, 0.0))
-                           for k, (g, b) in enumerate(weights))
-        good = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
-    return VoteModel(float(prior), tuple((float(g), float(b)) for g, b in weights))
+        added = np.einsum("kpr,kr->pr", kinds, weights)
+        odds = prior + added.sum(axis=1)
+        good, others = (1 / (1 + np.exp(-np.clip(x, -50, 50))) for x in (odds, odds[:, None] - added))
+    return VoteModel(float(prior), tuple(tuple(map(float, w)) for w in weights.T))
 
 
 def judge_quality(documents: DataFrame, text: str = "text", least: float = 0.5, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -160,7 +162,7 @@ def judge_quality(documents: DataFrame, text: str = "text", least: float = 0.5,
     """
     measured = documents.select(F.struct("*").alias("row"), text_measures(F.col(f"`{text}`")).alias("measures"))
     votes = [rule.vote("measures").cast("int") for rule in rules]
-    counted = measured.groupBy(F.array(*votes).alias("votes")).count().collect()  # at most 3 ** len(rules) rows
+    counted = measured.groupBy(F.array(*votes).alias("votes")).count().collect()  # at most 4 ** len(rules) rows
     model = fit_votes(np.array([r["votes"] for r in counted]).reshape(-1, len(rules)), np.array([r["count"] for r in counted], float))
     m = F.col("measures")
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])

@@ -234,6 +234,18 @@ def test_quality_measures_and_verdict(documents, empty):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+def test_a_doubt_is_outvoted_and_several_are_not(spark):
+    texts = [prose(i, 60) for i in range(350)]
+    marked = [x.replace(" ", " #", len(x) // 20) for x in texts]  # somewhat many symbols
+    shouted = [x[:len(x) * 2 // 5].upper() + x[len(x) * 2 // 5:] for x in marked]
+    rows = [*enumerate(texts[:300])] + [(300 + i, texts[300 + i].replace(" ", " #*$")) for i in range(30)]
+    rows += [(400 + i, marked[330 + i]) for i in range(10)] + [(500 + i, shouted[340 + i]) for i in range(10)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    doubts = {r.row.doc_id: (sum(v == quality_rules.DOUBT for v in r.votes), sum(v == quality_rules.BAD for v in r.votes)) for r in judged}
+    assert {doubts[i] for i in range(400, 410)} == {(1, 0)} and {doubts[i] for i in range(500, 510)} == {(2, 0)}
+    assert {r.row.doc_id for r in judged if r.kept} == {*range(300), *range(400, 410)}
+
+
 def test_boilerplate_lines_go_site_by_site(spark, monkeypatch):
     pages = [(i, "Menu \n" + prose(i, 9) + f"\n\nline {i}", "a", 1) for i in range(20)] + [(50, "Menu\nother", "b", 1), (51, None, "a", 1), (52, "Menu", "a", 1), (53, "Menu\nz", None, 1)]
     frame = spark.createDataFrame(pages, "doc_id int, text string, source string, lines int")
