@@ -16,9 +16,10 @@ first line that isn't one.
 Measured headers and footers stand on 1 to 5 % of a site's pages, hence an
 ``edge_ratio`` of half the lower figure.  Runs have up to ``EDGE_LINES`` lines.
 
-Lines are compared without white space at their ends.  Lines without text are
-kept.  A page with nothing but boilerplate stays as it is: it repeats other
-pages, and whole pages are for document deduplication to drop.
+Lines are compared without white space at their ends.  Lines without letters or
+digits are kept: closing braces end most files of code and belong to them.  A page
+with nothing but boilerplate stays as it is: it repeats other pages, and whole
+pages are for document deduplication to drop.
 
 The boilerplate lines of a site are bounded by its mean number of lines per page and
 the ratios, whatever its size, so they fit in one row per site.
@@ -37,12 +38,19 @@ TRIM = "\t\n\x0b\f\r "
 BROADCAST_LINES = 500_000  # eight bytes each
 SITE_PARTS = 64
 EDGE_LINES = 5
+BLANK = 0
+FILLED = r"[\p{L}\p{N}]"
 
 
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(TRIM))
 
 
+def _key(line: Column) -> Column:
+    """A line's hash; ``BLANK`` if it has no letter or digit."""
+    return F.when(line.rlike(FILLED), F.xxhash64(_trimmed(line))).otherwise(F.lit(BLANK))
+
+
 def _edge_runs(lines: Column) -> Column:
     """The first and last 1 to ``EDGE_LINES`` of the lines, each with the line that comes next to them."""
     lengths = F.sequence(F.lit(1), F.least(F.lit(EDGE_LINES), F.size(lines)))
@@ -54,7 +62,7 @@ def _edge_runs(lines: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, text: Column, site: Column, ratio: float = 0.1, least_pages: int = 5, edge_ratio: float = 0.005) -> DataFrame:
     """A row per ``site`` with boilerplate: the hashes of ``lines`` to drop anywhere, and of those to drop at the ``edges``."""
     rows = pages.select(site.alias("site"), text.alias("text")).where(F.col("text").isNotNull())
-    hashed = rows.select("site", F.xxhash64("text").alias("page"), F.transform(F.split("text", "\n", -1), lambda x: F.xxhash64(_trimmed(x))).alias("all"))
+    hashed = rows.select("site", F.xxhash64("text").alias("page"), F.transform(F.split("text", "\n", -1), _key).alias("all"))
     # one copy of every text: counted by a hash range first, so that a text with many copies is reduced before it is moved
     keyed = hashed.select("site", "page", F.array_distinct("all").alias("lines"))
     distinct = keyed.groupBy("site", "page").agg(F.first("lines").alias("lines"))
@@ -65,7 +73,7 @@ def boilerplate_lines(pages: DataFrame, text: Column, site: Column, ratio: float
         return often.join(sites, often["site"].eqNullSafe(sites["site"])).where(F.col("found") > least * F.col("pages")).drop(sites["site"])
 
     anywhere = above(distinct.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("found")), ratio)
-    filled = hashed.select("site", F.filter("all", lambda x: x != F.xxhash64(F.lit(""))).alias("filled"))
+    filled = hashed.select("site", F.filter("all", lambda x: x != BLANK).alias("filled"))
     runs = filled.select("site", F.explode(_edge_runs(F.col("filled"))).alias("edge")).select("site", "edge.*").distinct()
     edges = above(runs.groupBy("site", "run").agg(F.count("*").alias("found")), edge_ratio)
     found = anywhere.select("site", "line", F.col("line").alias("anywhere")).union(edges.select("site", F.explode("run").alias("line"), F.lit(None).cast("long")))
@@ -84,17 +92,16 @@ def drop_boilerplate(pages: DataFrame, text: str = "text", site: str = "source",
         rows = rows.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(SITE_PARTS)))
         copies = found.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))))
         marked = rows.join(copies, rows["of_site"].eqNullSafe(copies["site"]) & (F.coalesce("part", F.lit(0)) == F.col("copy")), "left")
-    blank = F.xxhash64(F.lit(""))
     split = F.split("text", "\n", -1)
-    keys = F.when(F.col("lines").isNotNull(), F.transform(split, lambda line: F.xxhash64(_trimmed(line))))
-    own_line = F.transform("keys", lambda key: (key != blank) & ~F.array_contains("edges", key))
+    keys = F.when(F.col("lines").isNotNull(), F.transform(split, _key))
+    own_line = F.transform("keys", lambda key: (key != BLANK) & ~F.array_contains("edges", key))
     # the first and last line that belong to the page itself; 0 if none does
     placed = marked.withColumn("keys", keys).withColumn("own", own_line) \
         .withColumn("begin", F.array_position("own", True)).withColumn("end", F.size("own") + 1 - F.array_position(F.reverse("own"), True))
     inside = lambda i: (F.col("begin") > 0) & (i + 1 >= F.col("begin")) & (i + 1 <= F.col("end"))
-    kept = F.filter(split, lambda line, i: (F.get("keys", i) == blank) | (inside(i) & ~F.array_contains("lines", F.get("keys", i))))
+    kept = F.filter(split, lambda line, i: (F.get("keys", i) == BLANK) | (inside(i) & ~F.array_contains("lines", F.get("keys", i))))
     cleaned = F.when(F.col("lines").isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n"))
-    emptied = (F.length(_trimmed(F.col("cleaned"))) == 0)
+    emptied = ~F.col("cleaned").rlike(FILLED)
     return placed.withColumn("kept", F.when(F.col("lines").isNotNull(), kept)).withColumn("cleaned", cleaned) \
         .withColumn("cleaned", F.when(emptied, F.col("text")).otherwise(F.col("cleaned"))) \
         .select("row", "cleaned", F.when(F.col("kept").isNull() | (F.col("cleaned") == F.col("text")), 0).otherwise(F.size(split) - F.size("kept")).alias("dropped"))

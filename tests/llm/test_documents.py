@@ -257,6 +257,12 @@ def test_boilerplate_lines_go_site_by_site(spark, monkeypatch):
     assert line_dedup.without_boilerplate(frame.limit(0)).count() == 0
 
 
+def test_closing_braces_stay(spark):
+    rows = [(i, f"{prose(i, 9)} {{\n{prose(i + 500, 9)}\n}}\n}}", "code") for i in range(40)]
+    got = line_dedup.without_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t for i, t, _ in rows}
+
+
 def test_rare_headers_go_and_short_sentences_stay(spark):
     rows, want = [], {}
     for site in "abc":
