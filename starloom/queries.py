@@ -278,6 +278,7 @@ def star_fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------- streaming
 
+MESSAGES = "petstore_messages"
 MESSAGES_FILE = "petstore_messages.parquet"
 
 
@@ -323,7 +324,7 @@ def live_category_report(spark: SparkSession, folder: str) -> DataFrame:
     store = StarStore(spark, new_work_dir(spark, "star-report"), compact_every=COMPACT_EVERY)
     report = CategoryReport(store, COMPACT_EVERY)
     known = {table: rows for table, rows in known_star(spark, folder).items() if table not in ("dim_seller", "dim_store")}
-    start_star_stream(spark, TOPIC.folder_topic_stream(spark, folder, MESSAGES_FILE), store.root, known,
+    start_star_stream(spark, TOPIC.table_topic_stream(spark, folder, MESSAGES), store.root, known,
                       store=store, after_batch=report.update).awaitTermination()
     return report.current()
 

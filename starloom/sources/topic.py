@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.tables import is_folder, table_path
+
 MESSAGE_SCHEMA = "msg_offset bigint, msg_timestamp timestamp, value string"
 PARTITIONED_SCHEMA = ("message_id bigint, topic_partition int, partition_offset bigint, "
                       "append_time timestamp, value string")
@@ -48,6 +50,15 @@ def folder_topic_stream(spark: SparkSession, folder: str, file_pattern: str | No
     return reader.parquet(folder)
 
 
+def table_topic_stream(spark: SparkSession, folder: str, name: str, schema: str = MESSAGE_SCHEMA) -> DataFrame:
+    """A topic recorded as table ``name`` of a data folder, be it one file or a folder of files."""
+    path = table_path(folder, name)
+    if is_folder(spark, path):
+        return folder_topic_stream(spark, path, schema=schema)
+    # a file stream takes only folders, so a single file is picked by its name
+    return folder_topic_stream(spark, folder, path.rsplit("/", 1)[1], schema=schema)
+
+
 def arrival_order() -> Column:
     """One order over all partitions of a topic: by append time, then partition, offset and id."""
     return F.array(F.unix_micros("append_time"), F.col("topic_partition").cast("long"),
