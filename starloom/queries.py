@@ -311,7 +311,7 @@ def partitioned_topic_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a topic of several partitions into the star, in one arrival order; return the described sales."""
     root = new_work_dir(spark, "star-partitions")
     store = StarStore(spark, root, seq="message_id", order=TOPIC.arrival_order(), compact_every=COMPACT_EVERY)
-    stream = TOPIC.folder_topic_stream(spark, folder, "petstore_topic.parquet", schema=TOPIC.PARTITIONED_SCHEMA)
+    stream = TOPIC.table_topic_stream(spark, folder, "petstore_topic", TOPIC.PARTITIONED_SCHEMA)
     start_star_stream(spark, stream, root, known_star(spark, folder), store=store).awaitTermination()
     return store.described_facts().select(
         F.col("msg_offset").alias("message_id"), "sale_id", "seller_id", "store_id", "customer_email", "customer_age",

@@ -41,3 +41,8 @@ def folder(spark) -> str:
 
 def test_live_report(spark, folder):
     same_rows(rows(Q.live_category_report(spark, folder)), [("Toys", 2024, 2, 15.0, 21, 6, 6)])
+
+
+def test_partitioned_topic(spark, folder):
+    found = Q.partitioned_topic_star_load(spark, folder).select("message_id", "customer_email", "sale_quantity")
+    same_rows(rows(found), [(n, f"c{n}", n) for n in range(1, 7)])
