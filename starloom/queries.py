@@ -333,7 +333,7 @@ def replay_free_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic into the star without the messages that are sent again; return the described sales."""
     store = StarStore(spark, new_work_dir(spark, "star-without-replays"), compact_every=COMPACT_EVERY)
     known = {table: rows for table, rows in known_star(spark, folder).items() if table not in ("dim_seller", "dim_store")}
-    start_star_stream(spark, TOPIC.folder_topic_stream(spark, folder, MESSAGES_FILE), store.root, known, store=store,
+    start_star_stream(spark, TOPIC.table_topic_stream(spark, folder, MESSAGES), store.root, known, store=store,
                       before_batch=ReplayFilter(store, compact_every=COMPACT_EVERY).new_messages).awaitTermination()
     return store.described_facts().select(
         "msg_offset", "customer_email", "customer_age", "customer_country", "seller_email", "product_name", "product_brand",

@@ -46,3 +46,8 @@ def test_live_report(spark, folder):
 def test_partitioned_topic(spark, folder):
     found = Q.partitioned_topic_star_load(spark, folder).select("message_id", "customer_email", "sale_quantity")
     same_rows(rows(found), [(n, f"c{n}", n) for n in range(1, 7)])
+
+
+def test_topic_without_replays(spark, folder):
+    found = Q.replay_free_star_load(spark, folder).select("msg_offset", "customer_email", "sale_quantity")
+    same_rows(rows(found), [(n, f"c{n}", n) for n in range(1, 7)])
