@@ -279,13 +279,12 @@ def star_fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- streaming
 
 MESSAGES = "petstore_messages"
-MESSAGES_FILE = "petstore_messages.parquet"
 
 
 def topic_source(spark: SparkSession, folder: str) -> DataFrame:
     """The recorded topic read as a stream from its start, copied unchanged."""
     work = new_work_dir(spark, "topic-source")
-    query = TOPIC.record_stream(TOPIC.folder_topic_stream(spark, folder, MESSAGES_FILE),
+    query = TOPIC.record_stream(TOPIC.table_topic_stream(spark, folder, MESSAGES),
                                 f"{work}/messages", f"{work}/_checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/messages").select("msg_offset", "value")
@@ -294,7 +293,7 @@ def topic_source(spark: SparkSession, folder: str) -> DataFrame:
 def stream_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming star load over the whole topic; report table sizes."""
     root = new_work_dir(spark, "star-stream")
-    query = start_star_stream(spark, TOPIC.folder_topic_stream(spark, folder, MESSAGES_FILE),
+    query = start_star_stream(spark, TOPIC.table_topic_stream(spark, folder, MESSAGES),
                               root, _initial_star(spark, folder))
     query.awaitTermination()
     return StarStore(spark, root).counts()

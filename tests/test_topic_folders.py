@@ -51,3 +51,8 @@ def test_partitioned_topic(spark, folder):
 def test_topic_without_replays(spark, folder):
     found = Q.replay_free_star_load(spark, folder).select("msg_offset", "customer_email", "sale_quantity")
     same_rows(rows(found), [(n, f"c{n}", n) for n in range(1, 7)])
+
+
+def test_topic_source_and_star(spark, folder):
+    same_rows(rows(Q.topic_source(spark, folder)), [(n, record(n)) for n in range(1, 7)])
+    assert dict(rows(Q.stream_star_load(spark, folder)))["fact_sales"] == 6
