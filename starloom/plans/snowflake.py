@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numeric import unit_price
 from starloom.operators.ids import max_id, unique_row_ids, with_dense_ids
+from starloom.operators.materialize import materialize
+from starloom.session import run_concurrently
 
 
 @dataclass(frozen=True)
@@ -229,29 +231,45 @@ def build_facts(feed: DataFrame, dims: dict[str, DataFrame],
     )
 
 
+def _lacking_keys(feed: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per dimension, the feed's distinct lookup keys without a row there, stored.
+
+    Keys are reduced before they move, and few are usually lacking.  As their size is
+    known once they are stored, a join with them then leaves the feed where it is.
+    """
+    def stored(spec: DimSpec) -> DataFrame:
+        names = [spec.feed_name(n) for n in spec.lookup]
+        held = dims[spec.table].select(*[F.col(n).alias(spec.feed_name(n)) for n in spec.lookup]).distinct()
+        keys = feed.select(*names).where(_all_not_null(names)).distinct()
+        return materialize(keys.join(held, names, "left_anti"), f"{spec.table}-lacking")
+    return dict(zip([spec.table for spec in FACT_DIMS],
+                    run_concurrently([lambda spec=spec: stored(spec) for spec in FACT_DIMS])))
+
+
 def fact_rejects(feed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Feed rows that yield no fact, with the first lookup that failed.
 
-    Each lookup is a left join against the distinct lookup keys of its
-    dimension, so no join fans out; a row that passes all five yields a fact.
+    A lookup fails for a key that holds a NULL or that the dimension lacks.
+    The lacking keys are found first, among distinct keys, so no join fans
+    out; a row that passes all five yields a fact.
     """
     rows = feed.select("arrival_seq", "source_file",
                        *sorted({spec.feed_name(n) for spec in FACT_DIMS for n in spec.lookup}))
+    lacking = _lacking_keys(feed, dims)
     reason = F.lit(None).cast("string")
     null_key = F.lit(None).cast("boolean")
     for spec in reversed(FACT_DIMS):
         keys = [spec.feed_name(n) for n in spec.lookup]
-        flag = f"__found_{spec.table}"
+        flag = f"__lacking_{spec.table}"
         # A row with a NULL key can never match, but a left join keeps it, and
         # all such rows would hash to one partition.  The salt spreads them
         # over NULL_KEY_SPREAD values while matchable rows carry salt 0.
         salt = F.when(_all_not_null(keys), F.lit(0)).otherwise(
             F.pmod(F.col("arrival_seq"), F.lit(NULL_KEY_SPREAD)) + 1)
-        found = (dims[spec.table].select(*[F.col(n).alias(spec.feed_name(n)) for n in spec.lookup])
-                 .distinct().withColumn(flag, F.lit(True)).withColumn("__salt", F.lit(0)))
-        rows = rows.withColumn("__salt", salt).join(found, [*keys, "__salt"], "left") \
+        unmatched = lacking[spec.table].withColumn(flag, F.lit(True)).withColumn("__salt", F.lit(0))
+        rows = rows.withColumn("__salt", salt).join(unmatched, [*keys, "__salt"], "left") \
             .drop("__salt")
-        missing = F.col(flag).isNull()
+        missing = ~_all_not_null(keys) | F.col(flag).isNotNull()
         reason = F.when(missing, F.lit(FACT_REASONS[spec.table])).otherwise(reason)
         null_key = F.when(missing, ~_all_not_null(keys)).otherwise(null_key)
     return (rows.select("arrival_seq", "source_file", reason.alias("reason"),

@@ -29,3 +29,7 @@ def test_profile_scan_reads_only_needed_columns(spark, sf0001):
     schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "store_country" in schema and "sale_total_price" in schema
     assert "customer_email" not in schema and "product_description" not in schema
+
+
+def test_rejects_leave_the_feed_where_it_is(spark, sf0001):
+    assert "Exchange hashpartitioning" not in _plan(Q.fact_sales_rejects(spark, sf0001))
