@@ -8,7 +8,8 @@ executor is lost afterwards, its partitions are re-read, not recomputed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.session import new_work_dir
 
@@ -32,3 +33,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def after_spread(condition: Column) -> Column:
+    """A costly filter condition that is evaluated where the rows are, after :func:`spread`.
+
+    Catalyst moves plain filters below an exchange, back into the few tasks that read the
+    source.  One that reads the nondeterministic partition id stays above it.
+    """
+    return F.when(F.spark_partition_id() >= 0, condition)

@@ -16,6 +16,7 @@ from starloom.functions.coerce import (KIND_COL, NUMBER_FLAG, TEXT_COL, fields_a
                                        is_json_object, number_as_written, number_kinds,
                                        strict_failure,
                                        typed_field, violation_names, with_date_parts)
+from starloom.operators.materialize import after_spread
 from starloom.schemas import (FEED_NAMES, MESSAGE_INT_FIELDS, PRODUCER_NUMBER_FIELDS,
                               STRICT_OPTIONAL_FIELDS)
 
@@ -32,7 +33,7 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",),
         cols.append(number_kinds().alias(KIND_COL))
     else:
         cols.append("value")  # for numbers as they are written
-    parsed = messages.where(is_json_object()).select(*cols)
+    parsed = messages.where(after_spread(is_json_object())).select(*cols)
     exact = (lambda n: F.col(f"{TEXT_COL}.`{n}`")) if with_kinds else \
         (lambda n: number_as_written(F.col(f"{TEXT_COL}.`{n}`"), n) if n in PRODUCER_NUMBER_FIELDS else F.col(f"{TEXT_COL}.`{n}`"))
     out = [*keep, *[exact(n).alias(n) for n in FEED_NAMES]]
@@ -44,7 +45,7 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",),
 
 def message_rejects(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Messages that are not exactly one JSON object, copied unchanged."""
-    return messages.where(~F.coalesce(is_json_object(), F.lit(False))).select(*keep, "value")
+    return messages.where(after_spread(~F.coalesce(is_json_object(), F.lit(False)))).select(*keep, "value")
 
 
 def coerce_lenient(records: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:

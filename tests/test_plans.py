@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starloom import queries as Q
+from starloom.plans import messages as MSG
 
 QUERIES = [Q.category_revenue_mart, Q.fact_sales, Q.store_geo_distribution,
            Q.supplier_sales_mart, Q.correlation_analysis_mart, Q.constraint_check,
@@ -31,5 +32,12 @@ def test_profile_scan_reads_only_needed_columns(spark, sf0001):
     assert "customer_email" not in schema and "product_description" not in schema
 
 
+def test_messages_are_checked_after_they_are_spread(spark):
+    messages = spark.range(4).selectExpr("id AS msg_offset", "'{}' AS value").repartition(3)
+    for found in (MSG.message_rejects(messages), MSG.parse_messages(messages)):
+        plan = _plan(found)
+        assert plan.index("Filter") < plan.index("Exchange"), plan
+
+
 def test_rejects_leave_the_feed_where_it_is(spark, sf0001):
     assert "Exchange hashpartitioning" not in _plan(Q.fact_sales_rejects(spark, sf0001))
