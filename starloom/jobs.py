@@ -93,43 +93,35 @@ def load_snowflake(feed: DataFrame, warehouse: Warehouse, mode: str = "distinct"
                    earlier_feed: DataFrame | None = None) -> DataFrame:
     """Normalise ``feed`` into the warehouse; returns rows written per table.
 
-    The feed is cached once for all seven tables.  In ``insert`` mode keys
-    already stored are skipped, so a second load keeps every id of the first.
-    ``earlier_feed`` holds staged rows of previous loads: a lookup that now
-    also matches a dimension row added by this load yields the missing facts,
-    appended here (facts already stored are never touched).
+    Each table reads only its own columns of the feed, which should be a stored
+    table.  In ``insert`` mode keys already stored are skipped, so a second load
+    keeps every id of the first.  ``earlier_feed`` holds the staged rows of all
+    previous loads: a lookup that now also matches a dimension row added by this
+    load yields the missing facts, appended here (facts already stored are never
+    touched).
     """
     load = warehouse.next_load()
-    staged = feed.persist()
-    try:
-        # what a load that broke off has left under this number doesn't count
-        existing = {t: warehouse.read(t, upto=load - 1).drop("created_at")
-                    for t in SNOWFLAKE_TABLES[:-1] if warehouse.exists(t)} if load > 1 else {}
-        specs = (S.CUSTOMERS, S.SELLERS, S.PRODUCTS, S.STORES, S.SUPPLIERS)
-        run_concurrently([
-            lambda spec=spec: warehouse.append(
-                _stamp(S.build_dimension(staged, spec, mode, existing.get(spec.table)),
-                       loaded_at), spec.table, load)
-            for spec in specs])
-        dims = {spec.table: warehouse.read(spec.table, upto=load).drop("created_at")
-                for spec in (S.CUSTOMERS, S.SELLERS, S.PRODUCTS, S.STORES, S.SUPPLIERS)}
-        pets = S.build_pets(staged, dims["dim_customers"], mode, existing.get("dim_pets"))
-        warehouse.append(_stamp(pets, loaded_at), "dim_pets", load)
-        start = F.lit(0)
-        if load > 1:
-            top = warehouse.read("fact_sales", upto=load - 1).agg(F.max("sale_id")).first()[0] or 0
-            start = F.lit(top)
-        facts = S.build_facts(staged, dims, None)
-        if earlier_feed is not None and load > 1:
-            keys = ["arrival_seq", "customer_id", "seller_id", "product_id", "store_id",
-                    "supplier_id"]
-            stored = warehouse.read("fact_sales", upto=load - 1).select(*keys).distinct()
-            late = S.build_facts(earlier_feed, dims, None).join(stored, keys, "left_anti")
-            facts = facts.unionByName(late)
-        facts = facts.select(unique_row_ids(start).alias("sale_id"), "*")
-        warehouse.append(_stamp(facts, loaded_at), "fact_sales", load)
-    finally:
-        staged.unpersist()
+    # what a load that broke off has left under this number doesn't count
+    existing = {t: warehouse.read(t, upto=load - 1).drop("created_at")
+                for t in SNOWFLAKE_TABLES[:-1] if warehouse.exists(t)} if load > 1 else {}
+    run_concurrently([
+        lambda spec=spec: warehouse.append(
+            _stamp(S.build_dimension(feed, spec, mode, existing.get(spec.table), materialize),
+                   loaded_at), spec.table, load)
+        for spec in S.FACT_DIMS])
+    dims = {spec.table: warehouse.read(spec.table, upto=load).drop("created_at") for spec in S.FACT_DIMS}
+    pets = S.build_pets(feed, dims["dim_customers"], mode, existing.get("dim_pets"), materialize)
+    warehouse.append(_stamp(pets, loaded_at), "dim_pets", load)
+    start = F.lit(0)
+    if load > 1:
+        top = warehouse.read("fact_sales", upto=load - 1).agg(F.max("sale_id")).first()[0] or 0
+        start = F.lit(top)
+    facts = [S.build_facts(feed, dims, None, S.STORED_ORDER)]
+    if earlier_feed is not None and load > 1:
+        new = {t: warehouse.read(t, keep_load=True, upto=load).where(F.col(LOAD) == load) for t in dims}
+        facts += S.late_facts(earlier_feed, existing, new)
+    facts = reduce(DataFrame.unionByName, facts).select(unique_row_ids(start).alias("sale_id"), "*")
+    warehouse.append(_stamp(facts, loaded_at), "fact_sales", load)
     return load_counts(warehouse, load)
 
 

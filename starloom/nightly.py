@@ -45,13 +45,9 @@ def _unknown(rows: DataFrame, stored: DataFrame | None, columns: list[str]) -> D
 def _added_facts(staged: DataFrame, earlier: DataFrame | None, known: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
     """Facts of the new rows, and those that earlier rows gain from new dimension rows."""
     every = {t: known[t].unionByName(new[t]) if t in known else new[t] for t in new}
-    facts = [S.build_facts(staged, every, None)]
+    facts = [S.build_facts(staged, every, None, S.STORED_ORDER)]
     if earlier is not None:
-        for k, spec in enumerate(S.FACT_DIMS):
-            sides = {s.table: known[s.table] if i < k else new[s.table] if i == k else every[s.table] for i, s in enumerate(S.FACT_DIMS)}
-            keys = [spec.feed_name(n) for n in spec.lookup]
-            fitting = new[spec.table].select(*[F.col(n).alias(spec.feed_name(n)) for n in spec.lookup])
-            facts.append(S.build_facts(earlier.join(fitting, keys, "left_semi"), sides, None))
+        facts += S.late_facts(earlier, known, new)
     return reduce(DataFrame.unionByName, facts)
 
 

@@ -17,6 +17,7 @@ partitions of hot keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -97,6 +98,9 @@ SUPPLIERS = DimSpec(
 
 # The fact resolves its ids in this order; rejects report the first failure.
 FACT_DIMS: tuple[DimSpec, ...] = (CUSTOMERS, SELLERS, PRODUCTS, STORES, SUPPLIERS)
+# Stored dimensions are looked up from the smallest to the largest.  Spark knows their sizes and
+# broadcasts the small ones, so their keys have given way to ids before sales move for the large ones.
+STORED_ORDER: tuple[DimSpec, ...] = (SUPPLIERS, STORES, SELLERS, PRODUCTS, CUSTOMERS)
 FACT_REASONS: dict[str, str] = {
     "dim_customers": "customer", "dim_sellers": "seller", "dim_products": "product",
     "dim_stores": "store", "dim_suppliers": "supplier",
@@ -116,9 +120,13 @@ def _all_not_null(cols: tuple[str, ...] | list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-    return left.join(right, cond, how)
+def _loose(key: tuple[str, ...], others: list[str]) -> Column:
+    """The other values of a row whose key holds a NULL; NULL for all other rows.
+
+    Keys together with this column tell rows apart as the unique keys do: NULL keys never conflict,
+    so such rows are the same only if all their values are.
+    """
+    return F.when(~_all_not_null(key), F.struct(*others))
 
 
 def keep_first_per_key(rows: DataFrame, key: tuple[str, ...], value_cols: list[str],
@@ -130,21 +138,32 @@ def keep_first_per_key(rows: DataFrame, key: tuple[str, ...], value_cols: list[s
     partial row per task rather than a skewed shuffle partition.
     """
     others = [c for c in value_cols if c not in key]
-    keyed = rows.where(_all_not_null(key))
-    first = (keyed.groupBy(*key)
-             .agg(F.min_by(F.struct(*others), F.col(seq)).alias("__first"))
-             .select(*key, *[F.col(f"__first.{c}").alias(c) for c in others])
-             .select(*value_cols))
-    loose = rows.where(~_all_not_null(key)).select(*value_cols).distinct()
-    return first.unionByName(loose)
+    first = rows.withColumn("__loose", _loose(key, others)).groupBy(*key, "__loose") \
+        .agg(F.min_by(F.struct(*others), F.col(seq)).alias("__first")) \
+        .withColumn("__values", F.coalesce("__loose", "__first"))
+    return first.select(*[F.col(c) if c in key else F.col(f"__values.{c}").alias(c) for c in value_cols])
+
+
+def _absent(rows: DataFrame, existing: DataFrame, key: tuple[str, ...], value_cols: list[str]) -> DataFrame:
+    """Rows that no existing one conflicts with, in one join for those with and without NULLs in their key."""
+    others = [c for c in value_cols if c not in key]
+    new, old = (df.select(*value_cols).withColumn("__loose", _loose(key, others)) for df in (rows, existing))
+    old = old.select(*key, "__loose")
+    same = reduce(lambda a, b: a & b, [new[c].eqNullSafe(old[c]) for c in (*key, "__loose")])
+    return new.join(old, same, "left_anti").select(*value_cols)
+
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def build_dimension(feed: DataFrame, spec: DimSpec, mode: str = "distinct",
-                    existing: DataFrame | None = None) -> DataFrame:
+                    existing: DataFrame | None = None, store: Store | None = None) -> DataFrame:
     """New rows of one dimension from the feed, with ids after ``existing``'s.
 
     Returns only the rows to append; in ``insert`` mode keys already present in
     ``existing`` are skipped.  With ``existing`` None the warehouse is empty.
+    ``store`` writes a table and returns it as read back; with it the new rows are
+    found once, not again for each of the steps that number them.
     """
     names = spec.names
     if mode == "distinct":
@@ -153,25 +172,22 @@ def build_dimension(feed: DataFrame, spec: DimSpec, mode: str = "distinct",
         new_rows = keep_first_per_key(spec.project(feed, ("arrival_seq",)), spec.unique, names,
                                       "arrival_seq")
         if existing is not None:
-            old = existing.select(*names)
-            keyed = new_rows.where(_all_not_null(spec.unique)).join(
-                old.where(_all_not_null(spec.unique)).select(*spec.unique), list(spec.unique),
-                "left_anti")
-            loose = _null_safe_join(new_rows.where(~_all_not_null(spec.unique)),
-                                    old.where(~_all_not_null(spec.unique)), names, "left_anti")
-            new_rows = keyed.select(*names).unionByName(loose.select(*names))
+            new_rows = _absent(new_rows, existing, spec.unique, names)
     else:
         raise ValueError(f"unknown load mode {mode!r}")
+    if store is not None:
+        new_rows = store(new_rows, f"{spec.table}-new")
     start = max_id(existing, spec.id_col) if existing is not None else None
     return with_dense_ids(new_rows, spec.id_col, names, start).select(spec.id_col, *names)
 
 
 def build_pets(feed: DataFrame, customers: DataFrame, mode: str = "distinct",
-               existing: DataFrame | None = None) -> DataFrame:
+               existing: DataFrame | None = None, store: Store | None = None) -> DataFrame:
     """Pets per resolved owner; an owner matching two customer rows gives two pets.
 
     Pets are reduced to distinct (owner attributes, pet) tuples before the join,
-    so the join sees one row per pet rather than one per sale.
+    so the join sees one row per pet rather than one per sale.  ``store`` is as in
+    :func:`build_dimension`.
     """
     owner = [F.col(src).alias(n) for n, src in CUSTOMERS.columns if n in PET_OWNER_KEY]
     pet_cols = [F.col("customer_pet_type").alias("pet_type"),
@@ -188,16 +204,11 @@ def build_pets(feed: DataFrame, customers: DataFrame, mode: str = "distinct",
         resolved = pets.join(owners, list(PET_OWNER_KEY), "inner")
         rows = keep_first_per_key(resolved, PET_UNIQUE, list(PET_COLUMNS), "arrival_seq")
         if existing is not None:
-            old = existing.select(*PET_COLUMNS)
-            keyed = rows.where(_all_not_null(PET_UNIQUE)).join(
-                old.where(_all_not_null(PET_UNIQUE)).select(*PET_UNIQUE), list(PET_UNIQUE),
-                "left_anti")
-            loose = _null_safe_join(rows.where(~_all_not_null(PET_UNIQUE)),
-                                    old.where(~_all_not_null(PET_UNIQUE)), list(PET_COLUMNS),
-                                    "left_anti")
-            rows = keyed.select(*PET_COLUMNS).unionByName(loose.select(*PET_COLUMNS))
+            rows = _absent(rows, existing, PET_UNIQUE, list(PET_COLUMNS))
     else:
         raise ValueError(f"unknown load mode {mode!r}")
+    if store is not None:
+        rows = store(rows, "dim_pets-new")
     start = max_id(existing, "pet_id") if existing is not None else None
     return with_dense_ids(rows, "pet_id", list(PET_COLUMNS), start).select("pet_id", *PET_COLUMNS)
 
@@ -207,17 +218,18 @@ def _lookup_side(dim: DataFrame, spec: DimSpec) -> DataFrame:
 
 
 def build_facts(feed: DataFrame, dims: dict[str, DataFrame],
-                start_after: Column | int | None = 0) -> DataFrame:
+                start_after: Column | int | None = 0,
+                order: tuple[DimSpec, ...] = FACT_DIMS) -> DataFrame:
     """One fact per feed row and combination of matching dimension rows.
 
     ``dims`` maps dimension table names to their rows (id plus attributes).
     The feed is narrowed to the lookup and measure columns before the first
     join, so each shuffle carries a few columns, not all fifty.  With
-    ``start_after`` None no ``sale_id`` is added.
+    ``start_after`` None no ``sale_id`` is added.  The lookups are made in ``order``.
     """
     needed = sorted({spec.feed_name(n) for spec in FACT_DIMS for n in spec.lookup})
     facts = feed.select("arrival_seq", *needed, "sale_date", "sale_quantity", "sale_total_price")
-    for spec in FACT_DIMS:
+    for spec in order:
         keys = [spec.feed_name(n) for n in spec.lookup]
         facts = facts.join(_lookup_side(dims[spec.table], spec), keys, "inner")
     ids = [] if start_after is None else [unique_row_ids(start_after).alias("sale_id")]
@@ -231,6 +243,31 @@ def build_facts(feed: DataFrame, dims: dict[str, DataFrame],
     )
 
 
+def late_facts(earlier: DataFrame, known: dict[str, DataFrame], new: dict[str, DataFrame]) -> list[DataFrame]:
+    """The facts that feed rows of earlier loads gain from ``new`` dimension rows, each once.
+
+    A combination belongs to the first lookup in which it is new.  Every earlier feed row has a known
+    row for each of its keys, so only new rows with a known key can match one.  These are few; they
+    are stored, and the earlier feed is read only for dimensions that have any.
+    """
+    def gained(spec: DimSpec) -> DataFrame:
+        return materialize(new[spec.table].join(known[spec.table].select(*spec.lookup), list(spec.lookup), "left_semi")
+                           .select(spec.id_col, *spec.lookup), f"{spec.table}-gained")
+
+    found = dict(zip(STORED_ORDER, run_concurrently([lambda spec=spec: gained(spec) for spec in STORED_ORDER])))
+    facts = []
+    for k, spec in enumerate(STORED_ORDER):
+        if found[spec].isEmpty():
+            continue
+        sides = {s.table: known[s.table] if i < k else found[s] if i == k else
+                 known[s.table].select(s.id_col, *s.lookup).unionByName(new[s.table].select(s.id_col, *s.lookup))
+                 for i, s in enumerate(STORED_ORDER)}
+        keys = [spec.feed_name(n) for n in spec.lookup]
+        fitting = _lookup_side(found[spec], spec).select(*keys).distinct()
+        facts.append(build_facts(earlier.join(fitting, keys, "left_semi"), sides, None, STORED_ORDER))
+    return facts
+
+
 def _lacking_keys(feed: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Per dimension, the feed's distinct lookup keys without a row there, stored.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import jobs
 from starloom import queries as Q
 from starloom.plans import snowflake as S
+from starloom.schemas import FEED_COLUMNS
 from tests.helpers import duck, rows, same_rows
 
 DIMS = [(Q.dim_customers, S.CUSTOMERS), (Q.dim_sellers, S.SELLERS), (Q.dim_products, S.PRODUCTS),
@@ -68,3 +70,38 @@ def test_insert_mode_keeps_one_row_per_key(spark, odd):
     customers = S.build_dimension(feed, S.CUSTOMERS, "insert")
     keyed = customers.dropna(subset=list(S.CUSTOMERS.unique))
     assert keyed.groupBy(*S.CUSTOMERS.unique).count().where("count > 1").count() == 0
+
+
+def test_only_sales_of_changed_products_are_looked_up_again(spark, tmp_path, monkeypatch):
+    """A made-up feed of ten products; one has another rating in the second half."""
+    values = {"product_name": "concat('toy ', id % 10)", "customer_email": "concat('c', id % 7, '@example.com')",
+              "product_rating": "if(id % 10 = 3 AND id >= 100, 2.0, 4.0)", "sale_quantity": "1"}
+    feed = spark.range(200).selectExpr("id AS arrival_seq", *[
+        f"cast({values.get(n, {'string': repr(n), 'date': repr('2024-05-01')}.get(t, '5'))} AS {t}) AS {n}" for n, t in FEED_COLUMNS])
+    feed.coalesce(1).write.parquet(str(tmp_path / "feed"))
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    first, second = feed.where("arrival_seq < 100"), feed.where("arrival_seq >= 100")
+    looked_up, build_facts = [], S.build_facts
+
+    def counted(rows, *args):
+        looked_up.append(rows.count())
+        return build_facts(rows, *args)
+
+    monkeypatch.setattr(S, "build_facts", counted)
+    reloaded, single = (jobs.Warehouse(spark, str(tmp_path / n)) for n in ("reloaded", "single"))
+    jobs.load_snowflake(first, reloaded, "insert")
+    jobs.load_snowflake(second, reloaded, "insert", earlier_feed=first)
+    assert looked_up == [100, 100, 10]
+    jobs.load_snowflake(feed, single, "insert")
+    facts = [sorted(tuple(r) for r in w.read("fact_sales").join(w.read("dim_products"), "product_id")
+                    .select("arrival_seq", "name", "rating").collect()) for w in (reloaded, single)]
+    assert facts[0] == facts[1] and len(facts[0]) == 220
+
+
+def test_rows_with_a_null_key_are_added_once(spark):
+    rows = spark.createDataFrame([("a", None, 1, 5), ("a", None, 1, 6), ("a", None, 2, None), ("a", "b", 3, 8), ("a", "b", 4, 7)],
+                                 "k1 string, k2 string, v int, seq long")
+    kept = S.keep_first_per_key(rows, ("k1", "k2"), ["k1", "k2", "v"], "seq")
+    assert sorted(map(str, map(tuple, kept.collect()))) == ["('a', 'b', 4)", "('a', None, 1)", "('a', None, 2)"]
+    known = spark.createDataFrame([("a", None, 1), ("a", "b", 9)], kept.schema)
+    assert [tuple(r) for r in S._absent(kept, known, ("k1", "k2"), ["k1", "k2", "v"]).collect()] == [("a", None, 2)]
