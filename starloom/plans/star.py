@@ -16,6 +16,7 @@ older than itself: see :func:`ordered_changes`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -28,6 +29,9 @@ from starloom.schemas import (STAR_CUSTOMER, STAR_PRODUCT, STAR_SELLER, STAR_STO
                               STAR_SUPPLIER_PART, STAR_TIME)
 
 
+Store = Callable[[DataFrame, str], DataFrame]
+
+
 @dataclass(frozen=True)
 class StarDim:
     table: str
@@ -98,12 +102,13 @@ def conform(df: DataFrame, dim: StarDim) -> DataFrame:
 
 
 def upsert_changes(existing: DataFrame, records: DataFrame, dim: StarDim, seq: str,
-                   existing_max: DataFrame | None = None) -> DataFrame:
+                   existing_max: DataFrame | None = None, store: Store | None = None) -> DataFrame:
     """Rows of ``dim`` that the records change or add (updated rows keep their ids).
 
     ``existing`` needs to hold at least the current rows whose keys occur in
     ``records``; ``existing_max`` (one row, the largest id in use) defaults to
-    the maximum over ``existing``.
+    the maximum over ``existing``.  ``store`` writes a table and returns it as read
+    back; with it the records are reduced once, not again for changed and for new rows.
     """
     key = list(dim.key)
     latest_cols = [c for c in dim.columns if c not in dim.key and c not in dim.keep_first]
@@ -126,6 +131,8 @@ def upsert_changes(existing: DataFrame, records: DataFrame, dim: StarDim, seq: s
         else:
             values.append(F.col(f"__latest.{c}").alias(c))
     shaped = merged.select(dim.id_col, *values, F.col("__seq").alias(seq))
+    if store is not None:
+        shaped = store(shaped, f"{dim.table}-merged")
     updated = shaped.where(F.col(dim.id_col).isNotNull()).select(*dim.output)
     fresh = shaped.where(F.col(dim.id_col).isNull()).select(*dim.columns, seq)
     loose = records.where(~_keyed(dim.key)).select(*dim.columns, seq)
@@ -141,12 +148,13 @@ def with_order(dim: StarDim) -> StarDim:
 
 
 def ordered_changes(existing: DataFrame, records: DataFrame, dim: StarDim, seq: str,
-                    existing_max: DataFrame) -> DataFrame:
+                    existing_max: DataFrame, store: Store | None = None) -> DataFrame:
     """The rows of an ordered ``dim`` that the records touch, whatever order they arrive in.
 
     A stored value gives way only to one with a larger order key, and a
     first-kept value only to one with a smaller key.  Rows known before the
     stream have no order keys: their first-kept values stay, all others give way.
+    ``store`` is as in :func:`upsert_changes`.
     """
     key = list(dim.key)
     values = [c for c in dim.columns if c not in (*key, *dim.keep_first, LATEST, FIRST)]
@@ -163,6 +171,8 @@ def ordered_changes(existing: DataFrame, records: DataFrame, dim: StarDim, seq:
         F.col(f"old.{dim.id_col}").alias(dim.id_col), *key, *[pick(later, f"new.{c}", c) for c in values],
         *[pick(earlier, f"start.{c}", c) for c in dim.keep_first],
         pick(later, "new_latest", LATEST), pick(earlier, "new_first", FIRST))
+    if store is not None:
+        shaped = store(shaped, f"{dim.table}-merged")
     loose = records.where(~_keyed(dim.key)).withColumns({LATEST: F.col(ORDER), FIRST: F.col(ORDER)})
     fresh = shaped.where(F.col(dim.id_col).isNull()).select(*dim.columns, F.lit(None).cast("long").alias(seq))
     added = with_dense_ids(fresh.unionByName(loose.select(*dim.columns, seq)), dim.id_col, [*key, seq], existing_max)

@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.materialize import spread
+from starloom.operators.materialize import materialize, spread
 from starloom.plans import messages as MSG
 from starloom.plans import star as ST
 from starloom.session import run_concurrently
@@ -167,9 +167,9 @@ class StarStore:
         if dim is ST.DIM_TIME:
             changes = ST.time_changes(existing, typed, seq, top)
         elif self.order is not None:
-            changes = ST.ordered_changes(existing, typed, dim, seq, top)
+            changes = ST.ordered_changes(existing, typed, dim, seq, top, materialize)
         else:
-            changes = ST.upsert_changes(existing, typed, dim, seq, top)
+            changes = ST.upsert_changes(existing, typed, dim, seq, top, materialize)
         self.write(changes, dim.table, batch_id)
         written = self.spark.read.parquet(self.batch_path(dim.table, batch_id))
         if dim is not ST.DIM_TIME:

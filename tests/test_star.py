@@ -189,3 +189,21 @@ def test_stream_load_equals_batch_rules(spark, odd, expected):
     for table, n in counts.items():
         assert got[table] == n, table
     assert got["rejects"] == Q.message_rejects(spark, odd).count()
+
+
+def test_records_are_reduced_once_when_their_rows_can_be_stored(spark):
+    columns = ", ".join(f"{c} string" for c in ST.DIM_SELLER.columns)
+    row = lambda email, text: tuple(email if c == "seller_email" else text for c in ST.DIM_SELLER.columns)
+    records = spark.createDataFrame([(*row("a@example.com", "new"), 1), (*row("b@example.com", "old"), 2),  # made-up sellers
+                                     (*row("b@example.com", "late"), 3), (*row(None, "x"), 4)], f"{columns}, seq long")
+    existing = spark.createDataFrame([(7, *row("a@example.com", "known"))], f"seller_id long, {columns}")
+    stored = []
+
+    def store(df, name):
+        stored.append(sorted(tuple(r) for r in df.select("seller_email", "seq").collect()))
+        return spark.createDataFrame(df.collect(), df.schema)
+
+    plain = ST.upsert_changes(existing, records, ST.DIM_SELLER, "seq")
+    changes = ST.upsert_changes(existing, records, ST.DIM_SELLER, "seq", store=store)
+    assert stored == [[("a@example.com", 1), ("b@example.com", 3)]]
+    assert sorted(map(str, changes.collect())) == sorted(map(str, plain.collect())) and changes.count() == 3
