@@ -116,7 +116,7 @@ def load_snowflake(feed: DataFrame, warehouse: Warehouse, mode: str = "distinct"
     if load > 1:
         top = warehouse.read("fact_sales", upto=load - 1).agg(F.max("sale_id")).first()[0] or 0
         start = F.lit(top)
-    facts = [S.build_facts(feed, dims, None, S.STORED_ORDER)]
+    facts = [S.build_facts(feed, dims, None, S.STORED_ORDER, materialize)]
     if earlier_feed is not None and load > 1:
         new = {t: warehouse.read(t, keep_load=True, upto=load).where(F.col(LOAD) == load) for t in dims}
         facts += S.late_facts(earlier_feed, existing, new)
@@ -198,7 +198,7 @@ def csv_to_snowflake(spark: SparkSession, exports: str, warehouse_root: str) ->
 
 # ------------------------------------------------------------------ marts
 def marts_from_warehouse(warehouse: Warehouse) -> tuple[dict[str, DataFrame], DataFrame]:
-    """All 21 marts over a stored snowflake; the six that others build on are computed once and stored."""
+    """All 21 marts over a stored snowflake; the five that others build on are computed once and stored."""
     from starloom.plans import marts as M
     dims = {t: warehouse.read(t) for t in ("dim_customers", "dim_products", "dim_stores",
                                            "dim_suppliers")}

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starloom.jobs import LOAD, Warehouse
 from starloom.operators.ids import max_id, unique_row_ids, with_dense_ids
+from starloom.operators.materialize import materialize
 from starloom.plans import snowflake as S
 from starloom.session import run_concurrently
 from starloom.sources import csv_export as CSV
@@ -45,7 +46,7 @@ def _unknown(rows: DataFrame, stored: DataFrame | None, columns: list[str]) -> D
 def _added_facts(staged: DataFrame, earlier: DataFrame | None, known: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
     """Facts of the new rows, and those that earlier rows gain from new dimension rows."""
     every = {t: known[t].unionByName(new[t]) if t in known else new[t] for t in new}
-    facts = [S.build_facts(staged, every, None, S.STORED_ORDER)]
+    facts = [S.build_facts(staged, every, None, S.STORED_ORDER, materialize)]
     if earlier is not None:
         facts += S.late_facts(earlier, known, new)
     return reduce(DataFrame.unionByName, facts)

@@ -23,19 +23,23 @@ _OFFSET = "__sl_offset"
 
 
 def with_dense_ids(df: DataFrame, id_col: str, order_cols: list[str],
-                   start_after: DataFrame | None = None, buckets: int | None = None) -> DataFrame:
+                   start_after: DataFrame | None = None, buckets: int | None = None,
+                   stored: bool = False) -> DataFrame:
     """Add ``id_col`` numbering the rows of ``df`` from 1 (or after an existing maximum).
 
     ``order_cols`` should identify a row; rows equal on all of them are
     interchangeable and may swap ids.  ``start_after`` is a one-row, one-column
-    DataFrame holding the largest id already in use (NULL means none).
+    DataFrame holding the largest id already in use (NULL means none).  With ``stored``
+    ``df`` is a plain table: it is read once more to count the buckets, which costs less
+    than sorting them a second time.
     """
     n = buckets or max(shuffle_partitions(df.sparkSession), 1)
     cols = [F.col(c) for c in order_cols]
     keyed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*cols), F.lit(n)).cast("int"))
     window = Window.partitionBy(_BUCKET).orderBy(*[c.asc_nulls_first() for c in cols])
     ranked = keyed.withColumn(_RANK, F.row_number().over(window))
-    sizes = ranked.groupBy(_BUCKET).agg(F.max(_RANK).cast("long").alias(_SIZE))
+    sizes = keyed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_SIZE)) if stored else \
+        ranked.groupBy(_BUCKET).agg(F.max(_RANK).cast("long").alias(_SIZE))
     if start_after is not None:
         base_col = start_after.columns[0]
         base = start_after.select(F.lit(-1).alias(_BUCKET),

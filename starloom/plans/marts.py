@@ -41,16 +41,10 @@ def top_k(df: DataFrame, by: str, k: int, ascending: bool = False, tie: str | No
 
 
 # ---------------------------------------------------------------- products
-def product_sales_mart(dim_products: DataFrame, facts: DataFrame) -> DataFrame:
-    sales = facts.groupBy("product_id").agg(
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
-        F.coalesce(F.sum("total_price"), F.lit(0).cast("decimal(20,2)")).alias("total_revenue"),
-        F.count(F.lit(1)).alias("sales_count"),
-    )
-    dims = dim_products.select("product_id", "name", "category", "rating", "reviews")
-    return (sales.join(dims, "product_id", "left")
-            .select("product_id", "name", "category", "total_quantity", "total_revenue",
-                    "sales_count", _rating(), _reviews()))
+def product_sales_mart(quality: DataFrame) -> DataFrame:
+    """The sales columns of the quality mart, which has a row for the same products."""
+    return quality.select("product_id", "name", "category", F.col("total_sold").alias("total_quantity"),
+                          "total_revenue", "sales_count", "rating", "reviews")
 
 
 def top_10_products(product_sales: DataFrame) -> DataFrame:
@@ -254,16 +248,16 @@ ALL_MARTS: tuple[str, ...] = ("product_sales_mart",) + PUBLISHED_MARTS
 def build_marts(dims: dict[str, DataFrame], facts: DataFrame,
                 store: Callable[[DataFrame, str], DataFrame] | None = None) -> dict[str, DataFrame]:
     """All 21 marts, lazily.  ``store`` writes a table and returns it as read back; with it
-    the fact is aggregated once for each of the six base marts, not again for those built on them."""
-    bases = {"products": product_sales_mart(dims["dim_products"], facts),
-             "customers": customer_sales_mart(dims["dim_customers"], facts),
+    the fact is aggregated once for each of the five base marts, not again for those built on them."""
+    bases = {"customers": customer_sales_mart(dims["dim_customers"], facts),
              "monthly": monthly_trends_mart(facts),
              "stores": store_sales_mart(dims["dim_stores"], facts),
              "suppliers": supplier_sales_mart(dims["dim_suppliers"], facts),
              "quality": product_quality_mart(dims["dim_products"], facts)}
     if store is not None:
         bases = dict(zip(bases, run_concurrently([lambda n=n, b=b: store(b, f"mart-{n}") for n, b in bases.items()])))
-    products, customers, monthly, stores, suppliers, quality = bases.values()
+    customers, monthly, stores, suppliers, quality = bases.values()
+    products = product_sales_mart(quality)
     return {
         "product_sales_mart": products,
         "top_10_products": top_10_products(products),

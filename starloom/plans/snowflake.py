@@ -56,7 +56,7 @@ CUSTOMERS = DimSpec(
     (("first_name", "customer_first_name"), ("last_name", "customer_last_name"),
      ("age", "customer_age"), ("email", "customer_email"), ("country", "customer_country"),
      ("postal_code", "customer_postal_code")),
-    lookup=("first_name", "last_name", "email", "age", "country"),
+    lookup=("email", "first_name", "last_name", "age", "country"),
     unique=("first_name", "last_name", "email", "age", "country"),
 )
 SELLERS = DimSpec(
@@ -110,7 +110,8 @@ PET_COLUMNS = ("customer_id", "pet_type", "pet_name", "pet_breed")
 # Number of shuffle keys rows with a NULL lookup value are spread over in left joins.
 NULL_KEY_SPREAD = 1024
 PET_UNIQUE = ("customer_id", "pet_name", "pet_breed")
-PET_OWNER_KEY = ("first_name", "last_name", "email", "age", "country")
+# Joins sort by their keys in the order given; emails differ most, so that comparisons end early.
+PET_OWNER_KEY = CUSTOMERS.lookup
 
 FACT_COLUMNS = ("sale_id", "arrival_seq", "customer_id", "seller_id", "product_id", "store_id",
                 "supplier_id", "sale_date", "quantity", "total_price", "unit_price")
@@ -178,7 +179,7 @@ def build_dimension(feed: DataFrame, spec: DimSpec, mode: str = "distinct",
     if store is not None:
         new_rows = store(new_rows, f"{spec.table}-new")
     start = max_id(existing, spec.id_col) if existing is not None else None
-    return with_dense_ids(new_rows, spec.id_col, names, start).select(spec.id_col, *names)
+    return with_dense_ids(new_rows, spec.id_col, names, start, stored=store is not None).select(spec.id_col, *names)
 
 
 def build_pets(feed: DataFrame, customers: DataFrame, mode: str = "distinct",
@@ -210,37 +211,53 @@ def build_pets(feed: DataFrame, customers: DataFrame, mode: str = "distinct",
     if store is not None:
         rows = store(rows, "dim_pets-new")
     start = max_id(existing, "pet_id") if existing is not None else None
-    return with_dense_ids(rows, "pet_id", list(PET_COLUMNS), start).select("pet_id", *PET_COLUMNS)
+    return with_dense_ids(rows, "pet_id", list(PET_COLUMNS), start, stored=store is not None) \
+        .select("pet_id", *PET_COLUMNS)
 
 
 def _lookup_side(dim: DataFrame, spec: DimSpec) -> DataFrame:
     return dim.select(spec.id_col, *[F.col(n).alias(spec.feed_name(n)) for n in spec.lookup])
 
 
+def _ids_per_key(dim: DataFrame, spec: DimSpec) -> DataFrame:
+    """One row per lookup key with the list of all ids that it matches."""
+    keys = [spec.feed_name(n) for n in spec.lookup]
+    return _lookup_side(dim, spec).where(_all_not_null(keys)).groupBy(*keys) \
+        .agg(F.collect_list(spec.id_col).alias(spec.id_col))
+
+
 def build_facts(feed: DataFrame, dims: dict[str, DataFrame],
                 start_after: Column | int | None = 0,
-                order: tuple[DimSpec, ...] = FACT_DIMS) -> DataFrame:
+                order: tuple[DimSpec, ...] = FACT_DIMS, store: Store | None = None) -> DataFrame:
     """One fact per feed row and combination of matching dimension rows.
 
     ``dims`` maps dimension table names to their rows (id plus attributes).
     The feed is narrowed to the lookup and measure columns before the first
     join, so each shuffle carries a few columns, not all fifty.  With
     ``start_after`` None no ``sale_id`` is added.  The lookups are made in ``order``.
+
+    ``store`` is as in :func:`build_dimension`.  With it all lookups but the last find the list
+    of matching ids, and the lists are unfolded at the end.  So a sale moves once for each
+    lookup, however many facts it yields.
     """
     needed = sorted({spec.feed_name(n) for spec in FACT_DIMS for n in spec.lookup})
     facts = feed.select("arrival_seq", *needed, "sale_date", "sale_quantity", "sale_total_price")
+    sides = {spec: _lookup_side(dims[spec.table], spec) for spec in order}
+    listed = order[:-1] if store is not None else ()
+    sides |= zip(listed, run_concurrently([
+        lambda spec=spec: store(_ids_per_key(dims[spec.table], spec), f"{spec.table}-keys") for spec in listed]))
     for spec in order:
-        keys = [spec.feed_name(n) for n in spec.lookup]
-        facts = facts.join(_lookup_side(dims[spec.table], spec), keys, "inner")
-    ids = [] if start_after is None else [unique_row_ids(start_after).alias("sale_id")]
-    return facts.select(
-        *ids,
+        facts = facts.join(sides[spec], [spec.feed_name(n) for n in spec.lookup], "inner")
+    facts = facts.select(
         "arrival_seq", "customer_id", "seller_id", "product_id", "store_id", "supplier_id",
         "sale_date",
         F.col("sale_quantity").alias("quantity"),
         F.col("sale_total_price").alias("total_price"),
         unit_price(F.col("sale_total_price"), F.col("sale_quantity")).alias("unit_price"),
     )
+    for spec in listed:
+        facts = facts.withColumn(spec.id_col, F.explode(spec.id_col))
+    return facts if start_after is None else facts.select(unique_row_ids(start_after).alias("sale_id"), "*")
 
 
 def late_facts(earlier: DataFrame, known: dict[str, DataFrame], new: dict[str, DataFrame]) -> list[DataFrame]:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom import queries as Q
+from starloom.operators.ids import with_dense_ids
+from starloom.operators.materialize import materialize
 from starloom.plans import snowflake as S
 from starloom.schemas import FEED_COLUMNS
 from tests.helpers import duck, rows, same_rows
@@ -105,3 +107,21 @@ def test_rows_with_a_null_key_are_added_once(spark):
     assert sorted(map(str, map(tuple, kept.collect()))) == ["('a', 'b', 4)", "('a', None, 1)", "('a', None, 2)"]
     known = spark.createDataFrame([("a", None, 1), ("a", "b", 9)], kept.schema)
     assert [tuple(r) for r in S._absent(kept, known, ("k1", "k2"), ["k1", "k2", "v"]).collect()] == [("a", None, 2)]
+
+
+def test_a_sale_moves_once_however_many_facts_it_yields(spark, odd):
+    feed = spark.read.parquet(f"{odd}/petstore_feed.parquet")
+    dims = {spec.table: materialize(S.build_dimension(feed, spec), spec.table) for spec in S.FACT_DIMS}
+    plain, listed = (S.build_facts(feed, dims, None, S.STORED_ORDER, store) for store in (None, materialize))
+    assert listed.columns == plain.columns
+    same_rows(rows(listed), rows(plain))
+    plan = listed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 4 and plan.rindex("Generate explode") < plan.index("Join"), plan
+
+
+def test_stored_rows_are_sorted_once_for_their_ids(spark, odd):
+    names = S.CUSTOMERS.names
+    stored = materialize(S.CUSTOMERS.project(spark.read.parquet(f"{odd}/petstore_feed.parquet")).distinct(), "customers")
+    twice, once = (with_dense_ids(stored, "customer_id", names, stored=known) for known in (False, True))
+    same_rows(rows(once), rows(twice))
+    assert once._jdf.queryExecution().optimizedPlan().toString().count("row_number()") == 1
